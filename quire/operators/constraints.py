@@ -26,7 +26,7 @@ class ColumnRule:
             # NULL strings pass a length rule.
             return F.coalesce(F.octet_length(c) > self.limit, F.lit(False))
         if self.kind == "precision":
-            return c.isNotNull() & F.try_cast(c, f"decimal({self.limit},{self.scale})").isNull()
+            return c.isNotNull() & (c).try_cast(f"decimal({self.limit},{self.scale})").isNull()
         raise ValueError(self.kind)
 
 

@@ -134,7 +134,7 @@ WITH m AS (
   SELECT id, regexp_extract_all(text, '(?i)<p>(.*?)</p>', 1) AS bodies
   FROM lob_header WHERE text IS NOT NULL AND length(text) <= 10000000
 ), f AS (
-  SELECT id AS header_id, unnest(generate_subscripts(bodies, 1)) AS no, unnest(bodies) AS body FROM m
+  SELECT id AS header_id, generate_subscripts(bodies, 1) AS no, unnest(bodies) AS body FROM m
 )
 SELECT header_id, CAST(no AS BIGINT) AS no, nullif(body, '') AS fragment,
        CAST({length} AS BIGINT) AS fragment_len, '{memo}' AS memo
