@@ -139,10 +139,14 @@ def rows_to_labelled_samples(df: DataFrame, namespace: str, context: str, labels
                              values: list[str]) -> DataFrame:
     """As :func:`rows_to_samples` with labels in one map column, so results
     with different label sets can be stacked into one sample table."""
-    samples = rows_to_samples(df.select(*labels, *[F.col(v).cast("double") for v in values]),
-                              namespace, context, labels, values)
     pairs = []
     for label in labels:
         pairs += [F.lit(label), F.col(label).cast("string")]
     label_map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-    return samples.select("name", label_map.alias("labels"), "value")
+    framed = df.select(label_map.alias("__labels"), *[F.col(v).cast("double") for v in values])
+    long = framed.unpivot(["__labels"], values, "__field", "__value")
+    return long.select(
+        F.concat_ws("_", F.lit(namespace), F.lit(context), F.col("__field")).alias("name"),
+        F.col("__labels").alias("labels"),
+        F.col("__value").alias("value"),
+    )
