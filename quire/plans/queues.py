@@ -200,8 +200,10 @@ def counter_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # The rate in SQL: window samples, ordered differences with resets, then
 # the edge extrapolation.
-COUNTER_RATE_SQL = f"""
-WITH g AS {_grid_sql(RATE_START, HISTORY_END, STEP_SECONDS)},
+def counter_rate_sql(step_seconds: int) -> str:
+    """The counter rate in SQL on a grid of ``step_seconds``."""
+    return f"""
+WITH g AS {_grid_sql(RATE_START, HISTORY_END, step_seconds)},
 s AS (SELECT DISTINCT {_SERIES_SQL}, ts, value FROM queue_samples
       WHERE metric IN ('teq_enqueued_msgs', 'teq_dequeued_msgs') AND value IS NOT NULL),
 w AS (
@@ -232,6 +234,9 @@ FROM d WHERE span > 0
 """
 
 
+COUNTER_RATE_SQL = counter_rate_sql(STEP_SECONDS)
+
+
 def counter_increase(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reset-corrected increase of each queue counter over the whole history."""
     rows = T.select_series(_samples(spark, base_dir), COUNTERS)
