@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.joins import broadcast_if_small
+
 # Maximal runs of Unicode letters and digits.
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
@@ -31,6 +33,8 @@ def sync_text_index(index: DataFrame, changed_docs: DataFrame, deleted_ids: Data
     other postings pass through untouched."""
     touched = (changed_docs.select(F.col(id_col).alias("id"))
                .unionByName(deleted_ids.select(F.col(id_col).alias("id"))).distinct())
-    kept = index.join(touched, on="id", how="left_anti")
+    # The changed ids are usually few; they are broadcast when their count
+    # allows, so the unchanged postings stream past without a shuffle.
+    kept = index.join(broadcast_if_small(touched), on="id", how="left_anti")
     fresh = build_text_index(changed_docs, id_col, text_col)
     return kept.select("term", "id", "tf").unionByName(fresh.select("term", "id", "tf"))

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import constraints as C
+from quire.sources.sinks import BulkInsertResult, bulk_insert
 from quire.operators import paragraphs as P
 from quire.operators import reconcile as V
 from quire.operators.keys import assign_sequence_ids as _assign_ids
-from quire.operators.text_index import build_text_index
+from quire.operators.text_index import build_text_index, sync_text_index
 from quire.plans import extraction as E
 from quire.session import fresh_dir
 from quire.tables import VersionedTable, read_table
@@ -366,3 +367,27 @@ FROM (SELECT id, unnest(regexp_extract_all(fragment, '[\\pL\\p{Nd}]+')) AS w
       FROM (SELECT DISTINCT id, fragment FROM lob_detail) WHERE fragment IS NOT NULL)
 GROUP BY ALL
 """
+
+
+def sync_document_index(index: VersionedTable, changed_docs: DataFrame, deleted_ids: DataFrame) -> DataFrame:
+    """Publish a new version of the word index after documents changed
+    (``changed_docs``: id and new text) or were deleted (``deleted_ids``).
+    Only postings of those ids are removed or rebuilt; all others are copied
+    unchanged into the new version, and readers of the old version are not
+    disturbed."""
+    index.publish(sync_text_index(index.read(), changed_docs, deleted_ids))
+    return index.read()
+
+
+# ------------------------------------------------------------ bulk insert
+
+HEADER_FIELDS = ["id", "text", "text_len", "fragment_count"]
+HEADER_RULES = [C.not_null("id")]
+
+
+def insert_header_batches(batches: DataFrame, batch_col: str, target: str) -> BulkInsertResult:
+    """Apply batches of header records (an ``items`` array of id, text,
+    text_len, fragment_count) in ``batch_col`` order, each all or nothing:
+    a NULL id or an id repeated inside the batch or already inserted fails
+    the whole batch. Accepted items are appended to ``target``."""
+    return bulk_insert(batches, batch_col, "items", "id", HEADER_RULES, target=target)
