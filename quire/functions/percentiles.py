@@ -13,11 +13,12 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions.joins import broadcast_if_small
+from quire.operators.keys import running_total
 from quire.session import checkpoint
 
 # Values one task may merge for an exact percentile.
@@ -73,33 +74,6 @@ def discrete_percentiles(values: DataFrame, col: str, ps: list[float], names: li
     return spark.createDataFrame([row], schema)
 
 
-def _running_weight(values: DataFrame, group_cols: list[str], value_col: str, weight_col: str) -> DataFrame:
-    """Adds ``__cum``: the total ``weight_col`` of rows in the same group whose
-    value is at most this row's value (values are distinct within a group).
-
-    Rows are range-partitioned on (group, value), so even a group holding a
-    large share of the rows spreads over many tasks. Each partition sums its
-    part of every group (one row per partition and group piece) and those
-    partial sums give each piece its starting offset.
-    """
-    spark = values.sparkSession
-    n_parts = max(spark.sparkContext.defaultParallelism,
-                  int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(value_col).asc()]
-    ranged = checkpoint(values.repartitionByRange(n_parts, *keys).withColumn("__pid", F.spark_partition_id()))
-    pieces = ranged.groupBy("__pid", *group_cols).agg(F.sum(weight_col).alias("__piece"))
-    before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(
-        F.col("__pid").alias("__opid"), *[F.col(c).alias(f"__o_{c}") for c in group_cols],
-        F.coalesce(F.sum("__piece").over(before), F.lit(0)).alias("__offset"))
-    inside = Window.partitionBy("__pid", *group_cols).orderBy(value_col) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("__local", F.sum(weight_col).over(inside))
-    cond = [local["__pid"] == offsets["__opid"]] + [local[c].eqNullSafe(offsets[f"__o_{c}"]) for c in group_cols]
-    joined = local.join(broadcast_if_small(offsets), on=cond, how="inner")
-    return joined.select(*values.columns, (F.col("__offset") + F.col("__local")).alias("__cum"))
-
-
 def grouped_discrete_percentiles(values: DataFrame, group_cols: list[str], value_col: str,
                                  ps: list[float], names: list[str], count_name: str = "n",
                                  cast: str = "bigint") -> DataFrame:
@@ -112,7 +86,7 @@ def grouped_discrete_percentiles(values: DataFrame, group_cols: list[str], value
     """
     counted = (values.where(F.col(value_col).isNotNull())
                .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__w")))
-    cum = _running_weight(counted, group_cols, value_col, "__w")
+    cum = running_total(counted, [value_col], "__w", group_cols)
     totals = counted.groupBy(*group_cols).agg(F.sum("__w").alias("__n"))
     ranks = totals.select(*[F.col(c).alias(f"__k_{c}") for c in group_cols], "__n", *[
         F.ceil(F.lit(Decimal(str(p))).cast("decimal(10,6)") * F.col("__n")).cast("long").alias(f"__r{i}")

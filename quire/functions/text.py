@@ -18,23 +18,60 @@ LITERAL_PARAGRAPH = r"(?s)(?:<p>|<P>(?!.*<p>))(.*?)(?:</p>|</P>(?!.*</p>))"
 LOWER_PARAGRAPH = r"(?s)<p>(.*?)</p>"
 
 
+# Same-length stand-ins for the upper-case tags that are in force (past the
+# last lower-case tag of their kind). Unicode noncharacters, so text almost
+# never holds them; text that does falls back to LITERAL_PARAGRAPH.
+OPEN_MARK = "\ufdd0P>"
+CLOSE_MARK = "\ufdd1/P>"
+MARKED_PARAGRAPH = f"(?s)(?:<p>|{OPEN_MARK})(.*?)(?:</p>|{CLOSE_MARK})"
+_BIG = 2_147_483_647
+
+
 def _has_upper_tag(text: Column) -> Column:
     return (F.instr(text, "<P>") > 0) | (F.instr(text, "</P>") > 0)
 
 
+def _has_marks(text: Column) -> Column:
+    return (F.instr(text, "\ufdd0") > 0) | (F.instr(text, "\ufdd1") > 0)
+
+
+def _last_start(text: Column, tag: str) -> Column:
+    """1-based start of the last occurrence of ``tag`` (0 if none)."""
+    r = F.instr(F.reverse(text), tag[::-1])
+    return F.when(r > 0, F.length(text) - r - F.lit(len(tag) - 2)).otherwise(F.lit(0))
+
+
+def _mark_after(text: Column, cut: Column, tag: str, mark: str) -> Column:
+    return F.concat(F.substring(text, F.lit(1), cut),
+                    F.replace(F.substring(text, cut + 1, F.lit(_BIG)), F.lit(tag), F.lit(mark)))
+
+
+def _marked(text: Column) -> Column:
+    """``text`` with every upper-case opener after the last ``<p>`` and every
+    upper-case closer after the last ``</p>`` replaced by a mark of the same
+    length. The lazy match over the marked text then finds exactly the
+    literal search's paragraphs in one linear pass, where the look-ahead
+    form rescans the rest of the text at each upper-case tag."""
+    opened = _mark_after(text, _last_start(text, "<p>"), "<P>", OPEN_MARK)
+    return _mark_after(opened, _last_start(text, "</p>"), "</P>", CLOSE_MARK)
+
+
+def _unmark(body: Column) -> Column:
+    return F.replace(F.replace(body, F.lit(OPEN_MARK), F.lit("<P>")), F.lit(CLOSE_MARK), F.lit("</P>"))
+
+
 def literal_bodies(text: Column) -> Column:
     """Array of paragraph bodies found by the literal tag search."""
-    return F.when(
-        _has_upper_tag(text),
-        F.regexp_extract_all(text, F.lit(LITERAL_PARAGRAPH), 1),
-    ).otherwise(F.regexp_extract_all(text, F.lit(LOWER_PARAGRAPH), 1))
+    return (F.when(~_has_upper_tag(text), F.regexp_extract_all(text, F.lit(LOWER_PARAGRAPH), 1))
+            .when(_has_marks(text), F.regexp_extract_all(text, F.lit(LITERAL_PARAGRAPH), 1))
+            .otherwise(F.transform(F.regexp_extract_all(_marked(text), F.lit(MARKED_PARAGRAPH), 1), _unmark)))
 
 
 def literal_count(text: Column) -> Column:
     """Number of paragraphs the literal tag search finds."""
-    return F.when(
-        _has_upper_tag(text), F.regexp_count(text, F.lit(LITERAL_PARAGRAPH))
-    ).otherwise(F.regexp_count(text, F.lit(LOWER_PARAGRAPH)))
+    return (F.when(~_has_upper_tag(text), F.regexp_count(text, F.lit(LOWER_PARAGRAPH)))
+            .when(_has_marks(text), F.regexp_count(text, F.lit(LITERAL_PARAGRAPH)))
+            .otherwise(F.regexp_count(_marked(text), F.lit(MARKED_PARAGRAPH))))
 
 
 def regex_bodies(text: Column) -> Column:

@@ -18,6 +18,8 @@ from quire.functions.joins import broadcast_if_small
 from quire.session import checkpoint
 
 _PID = "__pid"
+# Rows a running total may gather into one ordered task.
+ONE_TASK_ROWS = 1_000_000
 _ROW = "__row"
 
 
@@ -126,3 +128,42 @@ def update_by_key(target: DataFrame, updates: DataFrame, key: str, cols: list[st
         for c in target.columns
     ]
     return joined.select(*projected)
+
+
+def running_total(df: DataFrame, order_by: list[str], weight_col: str,
+                  partition_by: list[str] | None = None, out_col: str = "__cum") -> DataFrame:
+    """Adds ``out_col``: the total ``weight_col`` of the rows in the same
+    group at or before this row in ``order_by`` order (the order must be
+    total within a group).
+
+    Rows are range-partitioned on (group, order), so even a group holding a
+    large share of the rows spreads over many tasks. Each partition sums its
+    piece of every group (one row per partition and piece) and those sums
+    give each piece its starting offset; the running sum inside a piece is a
+    window over rows of one partition only.
+    """
+    partition_by = list(partition_by or [])
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    if not partition_by and df.limit(ONE_TASK_ROWS + 1).count() <= ONE_TASK_ROWS:
+        # Few rows (checked): one ordered window is cheaper than the stages below.
+        whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out_col, F.sum(weight_col).over(whole))
+    spark = df.sparkSession
+    n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = [F.col(c).asc_nulls_first() for c in partition_by + order_by]
+    ranged = checkpoint(df.repartitionByRange(n_parts, *keys).withColumn(_PID, F.spark_partition_id()))
+    pieces = ranged.groupBy(_PID, *partition_by).agg(F.sum(weight_col).alias("__piece"))
+    before = (Window.partitionBy(*partition_by).orderBy(_PID) if partition_by else Window.orderBy(_PID)) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        F.col(_PID).alias("__opid"), *[F.col(c).alias(f"__o_{c}") for c in partition_by],
+        F.coalesce(F.sum("__piece").over(before), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy(_PID, *partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in order_by]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("__local", F.sum(weight_col).over(inside))
+    # One offset row per partition and group piece: bounded by the partition
+    # count when there are no groups, checked otherwise.
+    side = F.broadcast(offsets) if not partition_by else broadcast_if_small(offsets)
+    cond = [local[_PID] == side["__opid"]] + [local[c].eqNullSafe(side[f"__o_{c}"]) for c in partition_by]
+    joined = local.join(side, on=cond, how="inner")
+    return joined.select(*df.columns, (F.col("__offset") + F.col("__local")).alias(out_col))

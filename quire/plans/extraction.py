@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.functions.joins import broadcast_if_small
-from quire.operators.keys import assign_sequence_ids
+from quire.operators.keys import assign_sequence_ids, running_total
 from quire.operators.paragraphs import (FRAGMENT_COLUMNS, MAX_CHARS, extract_fragments_literal,
                                         extract_fragments_regex, processable)
+from quire.session import checkpoint
 from quire.tables import VersionedTable
 
 HEADER_COLUMNS = ["id", "text", "text_len", "fragment_count"]
@@ -37,6 +38,22 @@ def number_fragments(frags: DataFrame, start: int = 1) -> DataFrame:
         "id", *FRAGMENT_COLUMNS)
 
 
+def number_by_counts(frags: DataFrame, counts: DataFrame, start: int = 1) -> DataFrame:
+    """Consecutive ids in (header_id, no) order when each document's
+    fragments are numbered ``no`` = 1..n: a fragment's id is the number of
+    fragments in all earlier documents plus its ``no``. ``counts`` holds one
+    row per document (``header_id``, ``n``), so the running total is taken
+    over documents rather than over fragments, and the fragments are never
+    sorted."""
+    totals = running_total(counts.select("header_id", "n"), ["header_id"], "n", out_col="__cum")
+    before = checkpoint(totals.select(F.col("header_id").alias("__h"),
+                                      (F.col("__cum") - F.col("n")).alias("__before")))
+    side = broadcast_if_small(before)
+    joined = frags.join(side, frags["header_id"] == side["__h"], "inner")
+    return joined.select((F.col("__before") + F.col("no") + F.lit(start - 1)).cast("long").alias("id"),
+                         *FRAGMENT_COLUMNS)
+
+
 def headers_with_stats(headers: DataFrame, count_expr, max_chars: int = MAX_CHARS) -> DataFrame:
     """Header rows with ``text_len`` and ``fragment_count`` recomputed from
     the text for processed documents; other rows keep their values."""
@@ -52,9 +69,13 @@ def headers_with_stats(headers: DataFrame, count_expr, max_chars: int = MAX_CHAR
 def run_literal_extraction(headers: DataFrame, fragment_table: VersionedTable,
                            header_table: VersionedTable, max_chars: int = MAX_CHARS) -> ExtractionResult:
     """The enabled extraction method: literal tag search, numbered fragments,
-    header totals. The count in the header comes from the same search in one
-    projection, so no join back to the fragments is needed."""
-    frags = number_fragments(extract_fragments_literal(headers, max_chars=max_chars))
+    header totals. A first pass counts each document's paragraphs (one small
+    row per document) to place its ids; the second extracts the bodies. The
+    header counts come from the same search in a projection, so neither the
+    texts nor the fragments are shuffled or sorted."""
+    counts = checkpoint(headers.where(processable(F.col("text"), max_chars)).select(
+        F.col("id").alias("header_id"), T.literal_count(F.col("text")).cast("long").alias("n")))
+    frags = number_by_counts(extract_fragments_literal(headers, max_chars=max_chars), counts)
     fragment_table.publish(frags)
     header_table.publish(headers_with_stats(headers.select(*HEADER_COLUMNS), T.literal_count, max_chars))
     return ExtractionResult(fragment_table.read(), header_table.read())
