@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.joins import broadcast_if_small
+from quire.session import checkpoint
 
 # Commas outside double quotes separate fields.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -84,7 +85,9 @@ def attach_files(records: DataFrame, files: DataFrame, root: str) -> DataFrame:
         "__file", F.when(F.col("file_name").isNotNull(), F.concat(F.lit(root), F.col("file_name"))))
     content = files.select(F.col("path").alias("__file"), "content")
     small = broadcast_if_small(wanted.where(F.col("__file").isNotNull()))
-    matched = content.join(small, on="__file", how="inner")
+    # Materialised once: the file table is scanned a single time, and the
+    # matched rows serve both the output and the search for missing files.
+    matched = checkpoint(content.join(small, on="__file", how="inner"))
     unmatched = wanted.join(matched.select("__file").distinct(), on="__file", how="left_anti") \
         .withColumn("content", F.lit(None).cast("binary"))
     both = matched.unionByName(unmatched)
@@ -111,7 +114,7 @@ def load_documents(files: DataFrame, prefix: str, root: str) -> LoadedFiles:
     ``(path, line_no, raw, reason)``. A record is rejected for a missing or
     non-numeric id, a missing file, content that is not valid UTF-8, or an
     id already loaded by an earlier record (manifest path, then line)."""
-    records = load_manifest_records(files, prefix)
+    records = checkpoint(load_manifest_records(files, prefix))
     bad_id = records.where(~F.col("ok")).select("path", "line_no", "raw", F.lit("bad_id").alias("reason"))
     attached = load_text_files(records, files, root)
     failed = attached.where(F.col("status") != "loaded").select(
