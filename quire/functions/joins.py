@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows broadcast to every executor when a side is not bounded
-# by construction; larger sides fall back to a shuffled join.
+# Upper bounds for a side that is not small by construction: rows, and
+# bytes as measured by the rows' JSON text (a generous estimate of the size
+# Spark ships to every executor). Larger sides fall back to a shuffled join.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows and
+    about ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    large side; beyond the limit the optimizer picks a shuffled join and
-    adaptive execution can still split skewed partitions.
+    The check reads at most ``max_rows + 1`` rows in one pass, so it stays
+    cheap on a large side; beyond either limit the optimizer picks a
+    shuffled join and adaptive execution can still split skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    if probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df

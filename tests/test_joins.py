@@ -1,0 +1,23 @@
+"""Broadcast marking follows the checked size of a side."""
+
+from __future__ import annotations
+
+from quire.functions.joins import broadcast_if_small
+
+
+def _is_broadcast(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+
+def test_small_side_is_broadcast(spark):
+    assert _is_broadcast(broadcast_if_small(spark.range(10)))
+
+
+def test_too_many_rows_is_not_broadcast(spark):
+    assert not _is_broadcast(broadcast_if_small(spark.range(11), max_rows=10))
+
+
+def test_too_many_bytes_is_not_broadcast(spark):
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS pad")
+    assert not _is_broadcast(broadcast_if_small(wide, max_bytes=5000))
+    assert _is_broadcast(broadcast_if_small(wide, max_bytes=50_000))
