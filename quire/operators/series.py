@@ -29,7 +29,8 @@ def utc(value) -> dt.datetime:
     return dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
 
 
-def _micros(value) -> int:
+def epoch_micros(value) -> int:
+    """Microseconds since 1970-01-01 UTC of ``'YYYY-MM-DD HH:MM:SS'`` or a datetime."""
     delta = utc(value) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
@@ -71,7 +72,8 @@ def latest_in_range(samples: DataFrame, start, end, include_start: bool = False,
     """The latest non-NULL sample of each series with ts in ``(start, end]``
     (``[start, end]`` with ``include_start``): labels, ``ts`` and ``value``.
     Equal times keep the larger value, so the result is deterministic."""
-    rows = _time_range(samples.where(F.col("value").isNotNull()), _micros(start), _micros(end), include_start)
+    rows = _time_range(samples.where(F.col("value").isNotNull()), epoch_micros(start), epoch_micros(end),
+                       include_start)
     latest = rows.groupBy(*labels).agg(F.max(F.struct("ts", "value")).alias("__m"))
     return latest.select(*labels, F.col("__m.ts").alias("ts"), F.col("__m.value").alias("value"))
 
@@ -101,7 +103,7 @@ def _grid_points(start_us: int, end_us: int, step_s: int, reach_s: int) -> tuple
 
 
 def _on_grid(samples: DataFrame, start, end, step_s: int, reach_s: int) -> tuple[DataFrame, int, int]:
-    start_us, end_us = _micros(start), _micros(end)
+    start_us, end_us = epoch_micros(start), epoch_micros(end)
     rows = _time_range(samples.where(F.col("value").isNotNull()), start_us - reach_s * 1_000_000, end_us,
                        include_low=False)
     k_min, k_max, step = _grid_points(start_us, end_us, step_s, reach_s)
