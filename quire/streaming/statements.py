@@ -23,8 +23,11 @@ def latest_per_window(stream: DataFrame, time_col: str = "last_active_time", val
                       delay: str = "10 seconds") -> DataFrame:
     """Per window and statement: the row with the largest time (ties: the
     largest value). Rows with no time are ignored; the time is read as UTC."""
+    # The zone-less time is read as UTC whatever the session's time zone.
+    utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")),
+                                              F.col(time_col)))
     rows = (stream.where(F.col(time_col).isNotNull())
-            .withColumn("__et", F.col(time_col).cast("timestamp"))
+            .withColumn("__et", utc)
             .withWatermark("__et", delay))
     best = rows.groupBy(F.window("__et", duration, slide).alias("__w"), *STATEMENT_KEY).agg(
         F.max(F.struct(F.col("__et").alias("et"), F.col(value_col).alias("v"))).alias("__m"))
