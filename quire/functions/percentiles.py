@@ -1,11 +1,9 @@
 """Exact discrete percentiles that stay distributed.
 
 The discrete percentile p of n values is the value of rank ceil(p * n) in
-ascending order. Spark's ``percentile_disc`` computes exactly that, but its
-final merge holds every distinct value of a group in one task. Up to
-``EXACT_IN_ONE_TASK`` values that is fine; beyond it, ranks are selected by
-range-partitioning the values, counting each partition (one row per
-partition), and reading the wanted ranks from the partitions that hold them.
+ascending order. Ranks are selected by range-partitioning the values, counting
+each partition (one row per partition), and reading the wanted ranks from the
+partitions that hold them, so no task merges all values.
 """
 
 from __future__ import annotations
@@ -17,20 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.functions.joins import broadcast_if_small
 from quire.operators.keys import running_total
 from quire.session import checkpoint
 
-# Values one task may merge for an exact percentile.
-EXACT_IN_ONE_TASK = 5_000_000
-
 
 def discrete_rank(p: float, n: int) -> int:
     """ceil(p * n), computed in decimal so that 0.95 * 20 is exactly 19."""
     return max(1, math.ceil(Decimal(str(p)) * n))
 
 
-def _select_ranks(values: DataFrame, col: str, ranks: list[int]) -> dict[int, object]:
+def _select_ranks(values: DataFrame, col: str, ps: list[float]) -> list:
+    """The value of each percentile's rank; NULLs when there are no values."""
     spark = values.sparkSession
     n_parts = max(spark.sparkContext.defaultParallelism,
                   int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -42,10 +37,14 @@ def _select_ranks(values: DataFrame, col: str, ranks: list[int]) -> dict[int, ob
                     - F.shiftleft(F.col("__pid").cast("long"), 33))
     )
     counts = sorted(tuple(r) for r in ranged.groupBy("__pid").count().collect())
+    total = sum(n for _, n in counts)
+    if not total:
+        return [None] * len(ps)
+    ranks = [discrete_rank(p, total) for p in ps]
     wanted = []
     offset = 0
     for pid, cnt in counts:
-        for r in ranks:
+        for r in set(ranks):
             if offset < r <= offset + cnt:
                 wanted.append((r, pid, r - offset - 1))
         offset += cnt
@@ -53,25 +52,18 @@ def _select_ranks(values: DataFrame, col: str, ranks: list[int]) -> dict[int, ob
     for _, pid, row in wanted:
         cond = cond | ((F.col("__pid") == pid) & (F.col("__row") == row))
     found = {(r["__pid"], r["__row"]): r[col] for r in ranged.where(cond).collect()}
-    return {r: found[(pid, row)] for r, pid, row in wanted}
+    by_rank = {r: found[(pid, row)] for r, pid, row in wanted}
+    return [by_rank[r] for r in ranks]
 
 
 def discrete_percentiles(values: DataFrame, col: str, ps: list[float], names: list[str],
-                         cast: str = "bigint", exact_limit: int = EXACT_IN_ONE_TASK) -> DataFrame:
+                         cast: str = "bigint") -> DataFrame:
     """One row with the discrete percentile of ``col`` for each ``p``;
     NULLs when there are no values. NULL values are ignored."""
     spark: SparkSession = values.sparkSession
-    vals = values.where(F.col(col).isNotNull())
-    n = vals.count()
-    if n <= exact_limit:
-        aggs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)").cast(cast).alias(name)
-                for p, name in zip(ps, names)]
-        return vals.agg(*aggs)
-    picked = _select_ranks(vals, col, [discrete_rank(p, n) for p in ps])
+    picked = _select_ranks(values.where(F.col(col).isNotNull()).select(F.col(col).cast(cast)), col, ps)
     dtype = T.LongType() if cast == "bigint" else T.DoubleType()
-    schema = T.StructType([T.StructField(name, dtype) for name in names])
-    row = tuple(picked[discrete_rank(p, n)] for p in ps)
-    return spark.createDataFrame([row], schema)
+    return spark.createDataFrame([tuple(picked)], T.StructType([T.StructField(name, dtype) for name in names]))
 
 
 def grouped_discrete_percentiles(values: DataFrame, group_cols: list[str], value_col: str,
@@ -91,7 +83,6 @@ def grouped_discrete_percentiles(values: DataFrame, group_cols: list[str], value
     ranks = totals.select(*[F.col(c).alias(f"__k_{c}") for c in group_cols], "__n", *[
         F.ceil(F.lit(Decimal(str(p))).cast("decimal(10,6)") * F.col("__n")).cast("long").alias(f"__r{i}")
         for i, p in enumerate(ps)])
-    ranks = broadcast_if_small(ranks)
     cond = [cum[c].eqNullSafe(ranks[f"__k_{c}"]) for c in group_cols]
     joined = cum.join(ranks, on=cond, how="inner")
     return joined.groupBy(*group_cols).agg(

@@ -14,12 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.joins import broadcast_if_small
 from quire.session import checkpoint
 
 _PID = "__pid"
-# Rows a running total may gather into one ordered task.
-ONE_TASK_ROWS = 1_000_000
 _ROW = "__row"
 
 
@@ -56,9 +53,9 @@ def _ordinals(df: DataFrame, order_by: list[Column], partition_by: list[str]) ->
         F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__offset"),
     )
-    # Without groups the offsets hold one row per partition; with groups the
-    # table grows with the number of groups, so its size is checked.
-    side = F.broadcast(offsets) if not partition_by else broadcast_if_small(offsets)
+    # Without groups the offsets hold one row per partition, so they are
+    # broadcast; with groups the table can grow, and the join is left to Spark.
+    side = F.broadcast(offsets) if not partition_by else offsets
     side = side.select(*[F.col(c).alias(f"__o{c}") for c in group_cols], "__first_row", "__offset")
     cond = [ranged[c].eqNullSafe(side[f"__o{c}"]) for c in group_cols]
     joined = ranged.join(side, on=cond, how="inner").drop(*[f"__o{c}" for c in group_cols])
@@ -143,11 +140,6 @@ def running_total(df: DataFrame, order_by: list[str], weight_col: str,
     window over rows of one partition only.
     """
     partition_by = list(partition_by or [])
-    order = [F.col(c).asc_nulls_first() for c in order_by]
-    if not partition_by and df.limit(ONE_TASK_ROWS + 1).count() <= ONE_TASK_ROWS:
-        # Few rows (checked): one ordered window is cheaper than the stages below.
-        whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out_col, F.sum(weight_col).over(whole))
     spark = df.sparkSession
     n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(c).asc_nulls_first() for c in partition_by + order_by]
@@ -161,9 +153,8 @@ def running_total(df: DataFrame, order_by: list[str], weight_col: str,
     inside = Window.partitionBy(_PID, *partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in order_by]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__local", F.sum(weight_col).over(inside))
-    # One offset row per partition and group piece: bounded by the partition
-    # count when there are no groups, checked otherwise.
-    side = F.broadcast(offsets) if not partition_by else broadcast_if_small(offsets)
+    # One offset row per partition when there are no groups, else per piece of a group.
+    side = F.broadcast(offsets) if not partition_by else offsets
     cond = [local[_PID] == side["__opid"]] + [local[c].eqNullSafe(side[f"__o_{c}"]) for c in partition_by]
     joined = local.join(side, on=cond, how="inner")
     return joined.select(*df.columns, (F.col("__offset") + F.col("__local")).alias(out_col))

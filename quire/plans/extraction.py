@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
-from quire.functions.joins import broadcast_if_small
 from quire.operators.keys import assign_sequence_ids, running_total
 from quire.operators.paragraphs import (FRAGMENT_COLUMNS, MAX_CHARS, extract_fragments_literal,
                                         extract_fragments_regex, processable)
@@ -48,8 +47,7 @@ def number_by_counts(frags: DataFrame, counts: DataFrame, start: int = 1) -> Dat
     totals = running_total(counts.select("header_id", "n"), ["header_id"], "n", out_col="__cum")
     before = checkpoint(totals.select(F.col("header_id").alias("__h"),
                                       (F.col("__cum") - F.col("n")).alias("__before")))
-    side = broadcast_if_small(before)
-    joined = frags.join(side, frags["header_id"] == side["__h"], "inner")
+    joined = frags.join(before, frags["header_id"] == before["__h"], "inner")
     return joined.select((F.col("__before") + F.col("no") + F.lit(start - 1)).cast("long").alias("id"),
                          *FRAGMENT_COLUMNS)
 
@@ -104,7 +102,7 @@ def update_header_stats(headers: DataFrame, fragments: DataFrame,
     counts = (fragments.select("header_id", "no").distinct()
               .groupBy("header_id").agg(F.count(F.lit(1)).alias("__n"))
               .withColumnRenamed("header_id", "id"))
-    joined = headers.join(broadcast_if_small(counts), on="id", how="left")
+    joined = headers.join(counts, on="id", how="left")
     text = F.col("text")
     done = processable(text, max_chars)
     return joined.select(

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.joins import broadcast_if_small
 from quire.session import checkpoint
 
 # Commas outside double quotes separate fields.
@@ -77,17 +76,15 @@ def attach_files(records: DataFrame, files: DataFrame, root: str) -> DataFrame:
     ``loaded`` (text decoded; NULL when no file is named, '' for an empty
     file), ``missing`` or ``bad_encoding``.
 
-    When the records are few enough to broadcast, file rows are matched
-    where they are read, so file contents are never shuffled; unmatched
-    records are found with an anti join on the small side.
+    Unmatched records are found with an anti join on the small side.
     """
     wanted = records.withColumn(
         "__file", F.when(F.col("file_name").isNotNull(), F.concat(F.lit(root), F.col("file_name"))))
     content = files.select(F.col("path").alias("__file"), "content")
-    small = broadcast_if_small(wanted.where(F.col("__file").isNotNull()))
+    named = wanted.where(F.col("__file").isNotNull())
     # Materialised once: the file table is scanned a single time, and the
     # matched rows serve both the output and the search for missing files.
-    matched = checkpoint(content.join(small, on="__file", how="inner"))
+    matched = checkpoint(content.join(named, on="__file", how="inner"))
     unmatched = wanted.join(matched.select("__file").distinct(), on="__file", how="left_anti") \
         .withColumn("content", F.lit(None).cast("binary"))
     both = matched.unionByName(unmatched)

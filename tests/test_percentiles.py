@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from quire.functions.percentiles import grouped_discrete_percentiles
+from quire.functions.percentiles import discrete_percentiles, grouped_discrete_percentiles
 
 
 def _brute(values, p):
@@ -33,3 +33,11 @@ def test_grouped_percentiles_match_brute_force(spark):
             groups.setdefault(g, []).append(v)
     want = {g: (len(vs), _brute(vs, 0.95), _brute(vs, 0.99)) for g, vs in groups.items()}
     assert got == want
+
+
+def test_percentiles_keep_large_integers_exact(spark):
+    """Neighbouring values above 2**53 are one number as doubles."""
+    values = spark.range(9007199254740990, 9007199254741000).toDF("v")
+    row = discrete_percentiles(values, "v", [0.4, 0.95], ["a", "b"]).first()
+    assert tuple(row) == (9007199254740993, 9007199254740999)
+    assert tuple(discrete_percentiles(values.where("v < 0"), "v", [0.5], ["a"]).first()) == (None,)
