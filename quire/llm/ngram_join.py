@@ -8,10 +8,11 @@ The join is exact. Documents with equal shingle sets are one node. Then:
    A partner shares part of a node's first shingles (its prefix). Rare
    shingles are indexed one by one. Frequent ones are indexed as pairs, for
    which the prefix is extended by one shingle for each class they are paired in.
-3. Nodes that share a key are compared by their whole sets. In each key's group
-   all are first compared with one of them. Only pairs that this leaves in
-   different components are compared after that, so a large group of near
-   copies costs one comparison for each member.
+3. Nodes that share a key are compared, first by counts of their shingles in a few
+   hash ranges, which bound what they can have in common, then by their whole
+   sets. In each key's group all are first compared with one member, then with
+   ever more. Pairs that are in one component already are left out, so a large
+   group of near copies costs about one comparison for each member.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ from quire.tables import read_table
 RARE = 32
 # Frequent shingles of a prefix are paired in classes of about this many.
 PAIRED = 8
-# Pairs left after a comparison with one member are all compared when there are
-# at most so many for each index row; else another member is compared first.
-PAIRS_PER_ROW = 4
+# Members of a group that all others are compared with in the second round; each
+# further round takes four times as many.
+FIRST_PIVOTS = 32
+RANGES = 128
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -153,16 +155,18 @@ class NgramJoin:
             F.coalesce("alone", F.lit(0)) <= may_lack(F.col("n"), self.percent)).drop("alone")
 
     def _whole_sets(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """``node, n, shingles`` of the given nodes, from one document each."""
+        """``node, n, ranges, shingles`` of the given nodes, from one document
+        each; ``ranges`` counts the shingles in each of ``RANGES`` hash ranges."""
         size = self.size
-        schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+        schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("ranges", pa.list_(pa.int32())),
+                            ("shingles", pa.list_(pa.int64()))])
 
         def read(batches):
-            return _batches(((_signed_int(node), len(s), np.sort(_signed(mix(s)))) for _, s, node
-                             in _sets(batches, size)), schema, 200)
+            return _batches(((_signed_int(node), len(s), np.bincount((s % RANGES).astype(np.int64), minlength=RANGES),
+                              np.sort(_signed(mix(s)))) for _, s, node in _sets(batches, size)), schema, 200)
 
         chosen = docs.select("row", "text").join(nodes.select("row"), "row", "left_semi")
-        return chosen.mapInArrow(read, "node long, n long, shingles array<long>")
+        return chosen.mapInArrow(read, "node long, n long, ranges array<int>, shingles array<long>")
 
     def _index(self, sets: DataFrame) -> DataFrame:
         """``key, node``: keys that partners share, for keys of two nodes or more."""
@@ -191,48 +195,44 @@ class NgramJoin:
             "node", F.explode(prefix("shingles", "rare", "frequent")).alias("key")))
         return index.join(index.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1").select("key"), "key")
 
+    def _similar(self, common: Column) -> Column:
+        return 100 * common >= self.percent * (F.col("na") + F.col("nb") - common)
+
     def _links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that are similar, by their whole sets."""
-        one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-        two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-        sized = (pairs.distinct().join(sets.select(F.col("node").alias("a"), F.col("n").alias("na")), "a")
-                 .join(sets.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b")
-                 .where(100 * F.least("na", "nb") >= self.percent * F.greatest("na", "nb")))
-        common = F.size(F.array_intersect("sa", "sb"))
-        return sized.join(one, "a").join(two, "b").where(
-            100 * common >= self.percent * (F.col("na") + F.col("nb") - common)).select("a", "b")
+        def side(name: str, column: str) -> DataFrame:
+            return sets.select(F.col("node").alias(name), F.col(column).alias(column[0] + name), F.col("n").alias("n" + name))
+
+        apart = F.aggregate(F.zip_with("ra", "rb", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, d: total + d)
+        possible = (pairs.distinct().join(side("a", "ranges"), "a").join(side("b", "ranges"), "b")
+                    .where(self._similar(F.least("na", "nb")))
+                    .where(self._similar((F.col("na") + F.col("nb") - apart) / 2)).select("a", "b"))
+        return (possible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+                .where(self._similar(F.size(F.array_intersect("sa", "sb")))).select("a", "b"))
 
     def components(self, sets: DataFrame) -> DataFrame:
         """``node, component`` of all nodes that have a link."""
-        members = stored(self._index(sets))
-        links = None
+        members = self._index(sets)
+        members = stored(members.join(members.groupBy("key").agg(
+            F.count("*").alias("n"), F.min("node").alias("first")), "key").withColumn("component", F.col("node")))
+        pivot, links, pivots = F.col("node") == F.col("first"), None, FIRST_PIVOTS
         while True:
-            # One member of each group, the same in most groups of one cluster, meets all others.
-            first = members.groupBy("key").agg(F.min("node").alias("a"))
-            stars = members.join(first, "key").where("node > a").select("a", F.col("node").alias("b"))
-            found = self._links(stars, sets)
+            chosen = members.where(pivot).select("key", F.col("node").alias("p"), F.col("component").alias("cp"))
+            pairs = members.join(chosen, "key").where("component != cp").select(
+                F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b"))
+            found = self._links(pairs, sets)
             links = stored(found if links is None else links.unionByName(found))
             named = connected_components(links)
-            # The first members have met their whole groups.
-            rest = members.join(first, "key").where("node > a").select("key", "node")
-            members = stored(rest.join(named, "node", "left").select(
-                "key", "node", F.coalesce("component", "node").alias("component")))
-            parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
-            groups = stored(parts.groupBy("key").agg(
-                F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
-                .where("n > largest.n").select("key", "n", F.col("largest.component").alias("largest"),
-                                               (F.col("n") - F.col("largest.n")).alias("minor")))
-            work = groups.agg(F.sum(F.col("n") * F.col("minor")).alias("pairs"), F.sum("n").alias("rows")).first()
-            if not work["pairs"]:
+            # Pivots have met their whole groups; groups of one component are done.
+            rest = members.where(~pivot).drop("component").join(named, "node", "left").withColumn(
+                "component", F.coalesce("component", "node"))
+            apart = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            members = stored(rest.join(apart.where("low < high").select("key"), "key"))
+            if members.isEmpty():
                 return named
-            members = stored(members.join(groups, "key"))
-            if work["pairs"] <= PAIRS_PER_ROW * work["rows"] + 100_000:
-                break
-            members = members.select("key", "node")
-        minor = members.where("component != largest").select("key", F.col("node").alias("x"), F.col("component").alias("cx"))
-        left = members.join(minor, "key").where("component != cx").select(
-            F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
-        return connected_components(stored(links.unionByName(self._links(left, sets))))
+            # About the same number of members of each group, chosen by a hash of the node.
+            place = F.xxhash64("node") / 2.0 ** 64 + 0.5
+            pivot, pivots = place * F.col("n") < pivots, 4 * pivots
 
     def run(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``row, doc_id, n_shingles, component_id`` for every document."""
