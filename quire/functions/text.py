@@ -60,18 +60,27 @@ def _unmark(body: Column) -> Column:
     return F.replace(F.replace(body, F.lit(OPEN_MARK), F.lit("<P>")), F.lit(CLOSE_MARK), F.lit("</P>"))
 
 
+def _closed_part(text: Column, *closers: str) -> Column:
+    """``text`` up to its last closing tag. Openers after it match nothing, but
+    each would have the rest of the text searched."""
+    last = [_last_start(text, closer) + len(closer) - 1 for closer in closers]
+    end = F.greatest(*last) if len(last) > 1 else last[0]
+    return F.substring(text, F.lit(1), end)
+
+
 def literal_bodies(text: Column) -> Column:
     """Array of paragraph bodies found by the literal tag search."""
-    return (F.when(~_has_upper_tag(text), F.regexp_extract_all(text, F.lit(LOWER_PARAGRAPH), 1))
+    return (F.when(~_has_upper_tag(text), F.regexp_extract_all(_closed_part(text, "</p>"), F.lit(LOWER_PARAGRAPH), 1))
             .when(_has_marks(text), F.regexp_extract_all(text, F.lit(LITERAL_PARAGRAPH), 1))
-            .otherwise(F.transform(F.regexp_extract_all(_marked(text), F.lit(MARKED_PARAGRAPH), 1), _unmark)))
+            .otherwise(F.transform(F.regexp_extract_all(
+                _closed_part(_marked(text), "</p>", CLOSE_MARK), F.lit(MARKED_PARAGRAPH), 1), _unmark)))
 
 
 def literal_count(text: Column) -> Column:
     """Number of paragraphs the literal tag search finds."""
-    return (F.when(~_has_upper_tag(text), F.regexp_count(text, F.lit(LOWER_PARAGRAPH)))
+    return (F.when(~_has_upper_tag(text), F.regexp_count(_closed_part(text, "</p>"), F.lit(LOWER_PARAGRAPH)))
             .when(_has_marks(text), F.regexp_count(text, F.lit(LITERAL_PARAGRAPH)))
-            .otherwise(F.regexp_count(_marked(text), F.lit(MARKED_PARAGRAPH))))
+            .otherwise(F.regexp_count(_closed_part(_marked(text), "</p>", CLOSE_MARK), F.lit(MARKED_PARAGRAPH))))
 
 
 def regex_bodies(text: Column) -> Column:

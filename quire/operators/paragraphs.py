@@ -89,7 +89,8 @@ def find_match(docs: DataFrame, pattern: str = T.REGEX_PARAGRAPH, id_col: str =
     first (1-based position in the whole text, 0 if none) and return capture
     ``group`` of the ``occurrence``-th match (NULL if absent or empty)."""
     rest = F.substring(F.col(text_col), start, 2_147_483_647)
-    first = F.regexp_instr(rest, F.lit(pattern))
+    # The position of the matched text: regexp_instr counts characters above U+FFFF twice.
+    first = F.coalesce(F.instr(rest, F.regexp_substr(rest, F.lit(pattern))), F.lit(0))
     return docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"),
         F.regexp_count(rest, F.lit(pattern)).cast("long").alias("n_matches"),

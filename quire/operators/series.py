@@ -41,7 +41,7 @@ def _ts_lit(us: int) -> Column:
 
 def whole_match(col: str, pattern: str) -> Column:
     """The label value (NULL as '') matches ``pattern`` as a whole."""
-    return F.coalesce(F.col(col), F.lit("")).rlike(f"^(?:{pattern})$")
+    return F.coalesce(F.col(col), F.lit("")).rlike(rf"^(?:{pattern})\z")
 
 
 def select_series(samples: DataFrame, metric: str | list[str] | None = None,
@@ -107,8 +107,8 @@ def _on_grid(samples: DataFrame, start, end, step_s: int, reach_s: int) -> tuple
     rows = _time_range(samples.where(F.col("value").isNotNull()), start_us - reach_s * 1_000_000, end_us,
                        include_low=False)
     k_min, k_max, step = _grid_points(start_us, end_us, step_s, reach_s)
-    exploded = rows.withColumn("__k", F.explode(F.sequence(k_min, k_max))) \
-        .where(F.col("__k") >= 0)
+    # A sample between two grid times serves neither when the reach is short.
+    exploded = rows.where(k_min <= k_max).withColumn("__k", F.explode(F.sequence(k_min, k_max)))
     return exploded, start_us, step
 
 

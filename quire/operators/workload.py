@@ -85,12 +85,16 @@ def top_segments(segments: DataFrame, segment_type: str, value_name: str, k: int
     return sums.orderBy(F.col(value_name).desc_nulls_first(), F.col("segment_name").asc()).limit(k)
 
 
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def select_parameters(settings: DataFrame, names: list[str], kind: str = "parameter") -> DataFrame:
     """Name and numeric value of chosen settings; text that is not a number
     (after trimming spaces) gives NULL, and ``raw`` keeps the text."""
     rows = settings.where((F.col("kind") == kind) & F.col("name").isin(names))
+    text = F.btrim(F.col("value"), F.lit(" "))
     return rows.select("inst_id", "name", F.col("value").alias("raw"),
-                       (F.btrim(F.col("value"), F.lit(" "))).try_cast("double").alias("value"))
+                       F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")).alias("value"))
 
 
 def info_metric(df: DataFrame, label_cols: list[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.operators.constraints import ColumnRule, first_broken_rule
 from quire.session import checkpoint
+from quire.tables import path_exists
 
 
 # ------------------------------------------------------ range partitions
@@ -127,6 +128,8 @@ def bulk_insert(batches: DataFrame, batch_col: str, items_col: str, key: str,
     items are appended to ``target`` in a single write; ``failed`` lists the
     failed batches with their first failed rule.
     """
+    if target is not None and existing_keys is None and path_exists(batches.sparkSession, target):
+        existing_keys = batches.sparkSession.read.parquet(target).select(key)
     items = flatten_batches(batches, batch_col, items_col)
     repeated = F.count(F.lit(1)).over(Window.partitionBy(batch_col, key)) > 1
     judged = items.withColumn("__rule", F.coalesce(

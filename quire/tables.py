@@ -1,9 +1,10 @@
 """Reading input tables and publishing versioned output tables.
 
 Parquet has no transactions, so a table that jobs replace is a folder of
-versions plus a small pointer file. A job writes a complete new version and
-then swaps the pointer with a single rename; readers follow the pointer and
-never see a half-written version. Old versions are left in place.
+versions plus small numbered pointer files. A job writes a complete new version
+and then adds the next pointer with a single rename; readers follow the pointer
+with the highest number, so they always find one complete version. Old versions
+are left in place.
 """
 
 from __future__ import annotations
@@ -45,13 +46,24 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _rename_new(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename to a name that is not taken; an existing file stays as it is."""
     fs, hsrc, jvm = _fs(spark, src)
     hdst = jvm.org.apache.hadoop.fs.Path(dst)
-    if fs.exists(hdst):
-        fs.delete(hdst, False)
-    if not fs.rename(hsrc, hdst):
-        raise RuntimeError(f"could not publish {dst}")
+    if fs.exists(hdst) or not fs.rename(hsrc, hdst):
+        raise RuntimeError(f"could not publish {dst}; another job may have published at the same time")
+
+
+def _latest_pointer(spark: SparkSession, root: str) -> int:
+    """The highest pointer number under ``root``, 0 if there is none."""
+    fs, hpath, _ = _fs(spark, f"{root}/{POINTER}-*")
+    found = fs.globStatus(hpath)
+    return max([int(f.getPath().getName().rpartition("-")[2]) for f in found or []], default=0)
 
 
 class VersionedTable:
@@ -62,7 +74,8 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def current_version(self) -> str | None:
-        return _read_text(self.spark, f"{self.root}/{POINTER}")
+        latest = _latest_pointer(self.spark, self.root)
+        return _read_text(self.spark, f"{self.root}/{POINTER}-{latest:09d}") if latest else None
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -76,7 +89,7 @@ class VersionedTable:
         writer.parquet(f"{self.root}/{version}")
         tmp = f"{self.root}/.{POINTER}.{uuid.uuid4().hex[:8]}"
         _write_text(self.spark, tmp, version)
-        _rename(self.spark, tmp, f"{self.root}/{POINTER}")
+        _rename_new(self.spark, tmp, f"{self.root}/{POINTER}-{_latest_pointer(self.spark, self.root) + 1:09d}")
         return version
 
     def path(self) -> str:
