@@ -169,31 +169,28 @@ class NgramJoin:
         return chosen.mapInArrow(read, "node long, n long, ranges array<int>, shingles array<long>")
 
     def _index(self, sets: DataFrame) -> DataFrame:
-        """``key, node``: keys that partners share, for keys of two nodes or more."""
-        percent, counted = self.percent, self.counted
-        shingles = sets.select("node", F.explode("shingles").alias("shingle")).where(F.col("shingle") < counted)
+        """``key, node, size, known, rank``: keys that partners share. ``known``
+        is the number of the node's shingles that occur in another set, and
+        ``rank`` orders nodes by how many do not."""
+        percent = self.percent
+        shingles = sets.select("node", F.explode("shingles").alias("shingle"))
         shared = shingles.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1")
         found = shingles.join(shared, "shingle").groupBy("node").agg(
             F.collect_list(F.when(F.col("nodes") <= RARE, F.col("shingle"))).alias("rare"),
             F.collect_list(F.when(F.col("nodes") > RARE, F.col("shingle"))).alias("frequent"))
 
         def keys(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            for whole, rare, frequent in columns:
-                out = []
-                for k in range(len(whole)):
-                    s = np.array(whole[k].values)
-                    r = np.sort(np.array(rare[k].as_py() or [], dtype=np.int64))
-                    f = np.sort(np.array(frequent[k].as_py() or [], dtype=np.int64))
-                    uncounted = s[s >= counted]
-                    alone = len(s) - len(uncounted) - len(r) - len(f)
-                    out.append(prefix_keys(np.concatenate([f, uncounted]).view(np.uint64), r.view(np.uint64),
-                                           alone, len(s), percent))
-                yield pa.array(out, pa.list_(pa.int64()))
-
-        prefix = F.arrow_udf(keys, "array<long>")
-        index = stored(sets.join(found, "node", "left").select(
-            "node", F.explode(prefix("shingles", "rare", "frequent")).alias("key")))
-        return index.join(index.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1").select("key"), "key")
+            for sizes, rare, frequent in columns:
+                yield pa.array([prefix_keys(*(np.sort(np.array(x.values)).view(np.uint64) for x in (f, r)),
+                                            n.as_py() - len(r) - len(f), n.as_py(), percent)
+                                for n, r, f in zip(sizes, rare, frequent)], pa.list_(pa.int64()))
+
+        known = F.size("rare") + F.size("frequent")
+        enough = F.col("n") - known <= may_lack(F.col("n"), percent)
+        return found.join(sets.select("node", "n"), "node").where(enough).select(
+            "node", F.col("n").alias("size"), known.alias("known"),
+            (F.shiftleft(F.col("n") - known, 32) + F.pmod(F.xxhash64("node"), F.lit(1 << 32))).alias("rank"),
+            F.explode(F.arrow_udf(keys, "array<long>")("n", "rare", "frequent")).alias("key"))
 
     def _similar(self, common: Column) -> Column:
         return 100 * common >= self.percent * (F.col("na") + F.col("nb") - common)
@@ -212,13 +209,18 @@ class NgramJoin:
 
     def components(self, sets: DataFrame) -> DataFrame:
         """``node, component`` of all nodes that have a link."""
-        members = self._index(sets)
-        members = stored(members.join(members.groupBy("key").agg(
-            F.count("*").alias("n"), F.min("node").alias("first")), "key").withColumn("component", F.col("node")))
-        pivot, links, pivots = F.col("node") == F.col("first"), None, FIRST_PIVOTS
+        members = stored(self._index(sets))
+        members = stored(members.join(members.groupBy("key").agg(F.count("*").alias("n"), F.min("rank").alias("first"))
+                                      .where("n > 1"), "key").withColumn("component", F.col("node")))
+        # The first is the member most like the others: it has the fewest shingles of its own.
+        pivot, links, pivots = F.col("rank") == F.col("first"), None, FIRST_PIVOTS
+        # Two sets have no more in common than either shares with any set.
+        common = F.least("known", "kp")
+        may_link = 100 * common >= self.percent * (F.col("size") + F.col("np") - common)
         while True:
-            chosen = members.where(pivot).select("key", F.col("node").alias("p"), F.col("component").alias("cp"))
-            pairs = members.join(chosen, "key").where("component != cp").select(
+            chosen = members.where(pivot).select("key", F.col("node").alias("p"), F.col("component").alias("cp"),
+                                                 F.col("size").alias("np"), F.col("known").alias("kp"))
+            pairs = members.join(chosen, "key").where(F.col("component") != F.col("cp")).where(may_link).select(
                 F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b"))
             found = self._links(pairs, sets)
             links = stored(found if links is None else links.unionByName(found))
