@@ -8,9 +8,11 @@ The join is exact. Documents with equal shingle sets are one node. Then:
    A partner shares part of a node's first shingles (its prefix). Rare
    shingles are indexed one by one. Frequent ones are indexed as pairs, for
    which the prefix is extended by one shingle for each class they are paired in.
-3. Nodes that share a key are compared, first by counts of their shingles in a few
-   hash ranges, which bound what they can have in common, then by their whole
-   sets. In each key's group all are first compared with one member, then with
+3. Nodes that share a key are compared, first by sketches: bits that tell whether a
+   set has an odd number of shingles in each of some hash ranges. Sets differ in at
+   least as many shingles as their sketches do in bits, so the join on keys leaves
+   out most pairs that don't link. The others are compared by their whole sets.
+   In each key's group all are first compared with one member, then with
    ever more. Pairs that are in one component already are left out, so a large
    group of near copies costs about one comparison for each member.
 """
@@ -36,9 +38,10 @@ RARE = 32
 # Frequent shingles of a prefix are paired in classes of about this many.
 PAIRED = 8
 # Members of a group that all others are compared with in the second round; each
-# further round takes four times as many.
-FIRST_PIVOTS = 32
-RANGES = 128
+# further round takes sixteen times as many.
+FIRST_PIVOTS = 256
+# A sketch has 64 bits in each of these columns.
+SKETCH = [f"bits{k}" for k in range(8)]
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -71,6 +74,14 @@ def _signed_int(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def sketch(shingles: np.ndarray) -> list[int]:
+    """For each of ``64 * len(SKETCH)`` hash ranges one bit: whether the set has
+    an odd number of shingles there."""
+    ranges = 64 * len(SKETCH)
+    odd = np.bincount((shingles % np.uint64(ranges)).astype(np.int64), minlength=ranges) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def may_lack(n: int | Column, percent: int):
     """Shingles of a set of ``n`` that a partner can be without."""
     return n - (-(-percent * n // 100)) if isinstance(n, int) else n - F.ceil(percent * n / 100)
@@ -155,21 +166,22 @@ class NgramJoin:
             F.coalesce("alone", F.lit(0)) <= may_lack(F.col("n"), self.percent)).drop("alone")
 
     def _whole_sets(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """``node, n, ranges, shingles`` of the given nodes, from one document
-        each; ``ranges`` counts the shingles in each of ``RANGES`` hash ranges."""
+        """``node, n, shingles`` and the sketch of the given nodes, from one
+        document each."""
         size = self.size
-        schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("ranges", pa.list_(pa.int32())),
+        schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), *((bits, pa.int64()) for bits in SKETCH),
                             ("shingles", pa.list_(pa.int64()))])
 
         def read(batches):
-            return _batches(((_signed_int(node), len(s), np.bincount((s % RANGES).astype(np.int64), minlength=RANGES),
-                              np.sort(_signed(mix(s)))) for _, s, node in _sets(batches, size)), schema, 200)
+            return _batches(((_signed_int(node), len(s), *sketch(s), np.sort(_signed(mix(s))))
+                             for _, s, node in _sets(batches, size)), schema, 200)
 
         chosen = docs.select("row", "text").join(nodes.select("row"), "row", "left_semi")
-        return chosen.mapInArrow(read, "node long, n long, ranges array<int>, shingles array<long>")
+        columns = ", ".join(f"{bits} long" for bits in SKETCH)
+        return chosen.mapInArrow(read, f"node long, n long, {columns}, shingles array<long>")
 
     def _index(self, sets: DataFrame) -> DataFrame:
-        """``key, node, size, known, rank``: keys that partners share. ``known``
+        """``key, node, size, known, rank`` and the sketch: keys that partners share. ``known``
         is the number of the node's shingles that occur in another set, and
         ``rank`` orders nodes by how many do not."""
         percent = self.percent
@@ -187,25 +199,19 @@ class NgramJoin:
 
         known = F.size("rare") + F.size("frequent")
         enough = F.col("n") - known <= may_lack(F.col("n"), percent)
-        return found.join(sets.select("node", "n"), "node").where(enough).select(
-            "node", F.col("n").alias("size"), known.alias("known"),
+        return found.join(sets.select("node", "n", *SKETCH), "node").where(enough).select(
+            "node", *SKETCH, F.col("n").alias("size"), known.alias("known"),
             (F.shiftleft(F.col("n") - known, 32) + F.pmod(F.xxhash64("node"), F.lit(1 << 32))).alias("rank"),
             F.explode(F.arrow_udf(keys, "array<long>")("n", "rare", "frequent")).alias("key"))
 
-    def _similar(self, common: Column) -> Column:
-        return 100 * common >= self.percent * (F.col("na") + F.col("nb") - common)
-
     def _links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that are similar, by their whole sets."""
-        def side(name: str, column: str) -> DataFrame:
-            return sets.select(F.col("node").alias(name), F.col(column).alias(column[0] + name), F.col("n").alias("n" + name))
+        def side(name: str) -> DataFrame:
+            return sets.select(F.col("node").alias(name), F.col("shingles").alias("s" + name))
 
-        apart = F.aggregate(F.zip_with("ra", "rb", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, d: total + d)
-        possible = (pairs.distinct().join(side("a", "ranges"), "a").join(side("b", "ranges"), "b")
-                    .where(self._similar(F.least("na", "nb")))
-                    .where(self._similar((F.col("na") + F.col("nb") - apart) / 2)).select("a", "b"))
-        return (possible.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-                .where(self._similar(F.size(F.array_intersect("sa", "sb")))).select("a", "b"))
+        common = F.size(F.array_intersect("sa", "sb"))
+        return (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+                .where(100 * common >= self.percent * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
 
     def components(self, sets: DataFrame) -> DataFrame:
         """``node, component`` of all nodes that have a link."""
@@ -214,12 +220,15 @@ class NgramJoin:
                                       .where("n > 1"), "key").withColumn("component", F.col("node")))
         # The first is the member most like the others: it has the fewest shingles of its own.
         pivot, links, pivots = F.col("rank") == F.col("first"), None, FIRST_PIVOTS
-        # Two sets have no more in common than either shares with any set.
-        common = F.least("known", "kp")
+        # Two sets have no more in common than either shares with any set, nor
+        # than the difference of their sketches leaves.
+        apart = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col("p" + bits))) for bits in SKETCH)
+        common = F.least("known", "kp", F.floor((F.col("size") + F.col("np") - apart) / 2))
         may_link = 100 * common >= self.percent * (F.col("size") + F.col("np") - common)
         while True:
             chosen = members.where(pivot).select("key", F.col("node").alias("p"), F.col("component").alias("cp"),
-                                                 F.col("size").alias("np"), F.col("known").alias("kp"))
+                                                 F.col("size").alias("np"), F.col("known").alias("kp"),
+                                                 *(F.col(bits).alias("p" + bits) for bits in SKETCH))
             pairs = members.join(chosen, "key").where(F.col("component") != F.col("cp")).where(may_link).select(
                 F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b"))
             found = self._links(pairs, sets)
@@ -234,7 +243,7 @@ class NgramJoin:
                 return named
             # About the same number of members of each group, chosen by a hash of the node.
             place = F.xxhash64("node") / 2.0 ** 64 + 0.5
-            pivot, pivots = place * F.col("n") < pivots, 4 * pivots
+            pivot, pivots = place * F.col("n") < pivots, 16 * pivots
 
     def run(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``row, doc_id, n_shingles, component_id`` for every document."""
