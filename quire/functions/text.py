@@ -110,6 +110,31 @@ def utf8_bytes(text: Column) -> Column:
     return F.octet_length(text)
 
 
+# Tokens of a statement: comments, text in single and in double quotes (all may run
+# to the end), numbers, words and names, any other character.
+STATEMENT_TOKEN = (r"""(?s)/\*.*?(?:\*/|\z)|--[^\n]*+|'[^']*+(?:''[^']*+)*+(?:'|\z)|"[^"]*+(?:"|\z)"""
+                   r"""|\p{Nd}[\p{L}\p{Nd}_$#.]*+|[\p{L}\p{Nd}_$#]++|.""")
+
+
+def statement_tokens(text: Column) -> Column:
+    """Tokens of a statement without comments and white space; literals are
+    ``?`` and unquoted words are lower-cased."""
+    tokens = F.filter(F.regexp_extract_all(text, F.lit(STATEMENT_TOKEN), 0),
+                      lambda x: ~x.rlike(r"^(?:/\*|--|[\s\p{Z}\p{Cc}])"))
+    return F.transform(tokens, lambda x: F.when(x.rlike(r"^['\p{Nd}]"), F.lit("?"))
+                       .when(x.rlike(r"^[\p{L}_$#]"), F.lower(x)).otherwise(x))
+
+
+def without_repeated_literals(tokens: Column) -> Column:
+    """A list ``? , ? , ?`` becomes one ``?``."""
+    def repeated(x: Column, i: Column) -> Column:
+        def at(k: int, token: str) -> Column:
+            return F.get(tokens, i + k).eqNullSafe(F.lit(token))
+        return ((x == ",") & at(-1, "?") & at(1, "?")) | ((x == "?") & at(-1, ",") & at(-2, "?"))
+
+    return F.filter(tokens, lambda x, i: ~repeated(x, i))
+
+
 # Statement text clean-up: control characters (Unicode category Cc) and
 # double quotes are deleted after trimming spaces.
 CONTROL_AND_QUOTES = r'[\p{Cc}"]'

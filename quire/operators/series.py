@@ -197,6 +197,24 @@ def ratio_by(vector: DataFrame, key_cols: list[str], name_col: str, numerator: s
         .otherwise(F.try_divide(F.col("__num"), F.col("__den"))).alias(out_col))
 
 
+def backlog_periods(rates: DataFrame, inflow: str, outflow: str, step_seconds: int) -> DataFrame:
+    """Longest runs of grid times at which a queue's ``outflow`` rate is below
+    its ``inflow`` rate. A time without both rates, or without inflow, ends a run.
+
+    Rates of one queue are ordered in one task; there is one for each grid time.
+    """
+    sides = rates.groupBy("queue_name", "t").agg(
+        F.sum(F.when(F.col("metric") == inflow, F.col("rate"))).alias("__in"),
+        F.sum(F.when(F.col("metric") == outflow, F.col("rate"))).alias("__out"))
+    behind = sides.withColumn("__ratio", F.try_divide("__out", "__in")).where("__ratio < 1")
+    place = F.row_number().over(Window.partitionBy("queue_name").orderBy("t"))
+    runs = behind.withColumn("__run", F.floor(F.unix_seconds("t") / step_seconds) - place)
+    return runs.groupBy("queue_name", "__run").agg(
+        F.min("t").alias("start_t"), F.max("t").alias("end_t"), F.count("*").alias("steps"),
+        F.min("__ratio").alias("lowest_ratio"),
+        F.sum(step_seconds * (F.col("__in") - F.col("__out"))).alias("backlog")).drop("__run")
+
+
 def classify_values(df: DataFrame, value_col: str = "value", ranges=((1, 9_999_999, "ACTIVE"), (0, 0, "INACTIVE")),
                     null_text: str = "N/A", threshold: float = 80, above: str = "red",
                     below: str = "green") -> DataFrame:

@@ -25,6 +25,20 @@ def build_text_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return words.groupBy("term", "id").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def search_index(searches: DataFrame, index: DataFrame, search_col: str = "search_id",
+                 terms_col: str = "terms") -> DataFrame:
+    """``search_id, id, score`` of every text that holds all words of a search;
+    ``score`` counts their occurrences. The strings of ``terms_col`` are cut into
+    words as the index cuts texts. A search without words finds nothing."""
+    words = searches.select(F.col(search_col).alias("search_id"), F.explode(terms_col).alias("__text")).select(
+        "search_id", F.explode(F.regexp_extract_all("__text", F.lit(TERM_PATTERN), 0)).alias("term"),
+    ).select("search_id", F.lower("term").alias("term")).distinct()
+    wanted = words.groupBy("search_id").agg(F.count("*").alias("__wanted"))
+    hits = index.join(words, "term").groupBy("search_id", "id").agg(F.sum("tf").alias("score"),
+                                                                   F.count("*").alias("__found"))
+    return hits.join(wanted, "search_id").where("__found = __wanted").select("search_id", "id", "score")
+
+
 def sync_text_index(index: DataFrame, changed_docs: DataFrame, deleted_ids: DataFrame,
                     id_col: str = "id", text_col: str = "text") -> DataFrame:
     """Bring ``index`` up to date: postings of changed and deleted ids are

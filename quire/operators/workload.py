@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.percentiles import discrete_percentiles
-from quire.functions.text import utf8_prefix
+from quire.functions.text import statement_tokens, utf8_prefix, without_repeated_literals
 
 
 def _ntz(value) -> Column:
@@ -118,6 +118,20 @@ def top_statements(stmts: DataFrame, k: int = 15, text_bytes: int = 55) -> DataF
                       (F.col("elapsed_time") / F.lit(1_000_000)).cast("double").alias("elapsed_seconds"))
 
 
+def statement_shapes(stmts: DataFrame) -> DataFrame:
+    """Work per kind of statement. Statements are of one kind if they differ only
+    in literals, comments, letter case or layout. Repeated rows count once."""
+    rows = stmts.select("sql_id", "child_number", "sql_text", "executions", "elapsed_time").distinct()
+    # A statement's text is cut into tokens once, not once for each of its rows.
+    each = rows.groupBy("sql_id", "sql_text").agg(F.sum("executions").alias("executions"),
+                                                  F.sum("elapsed_time").alias("elapsed_time"))
+    shaped = each.withColumn("__tokens", statement_tokens(F.col("sql_text"))).withColumn(
+        "shape", F.array_join(without_repeated_literals(F.col("__tokens")), " "))
+    return shaped.groupBy("shape").agg(
+        F.count_distinct("sql_id").alias("statements"), F.sum("executions").alias("executions"),
+        (F.sum("elapsed_time") / 1_000_000).alias("elapsed_seconds"), F.min("sql_id").alias("sql_id"))
+
+
 def select_ratios(sysmetric: DataFrame, group_id: int = 2,
                   metric_ids=(2000, 2050, 2112, 2110)) -> DataFrame:
     """The precomputed hit ratios, with the metric name as the label."""

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import constraints as C
-from quire.sources.sinks import BulkInsertResult, bulk_insert
 from quire.operators import paragraphs as P
 from quire.operators import reconcile as V
 from quire.operators.keys import assign_sequence_ids as _assign_ids
-from quire.operators.text_index import build_text_index, sync_text_index
+from quire.operators.text_index import build_text_index, search_index, sync_text_index
 from quire.plans import extraction as E
 from quire.session import fresh_dir
+from quire.sources.sinks import BulkInsertResult, bulk_insert, flatten_batches
 from quire.tables import VersionedTable, read_table
 from quire.tables import replace_table as _replace
 
@@ -369,6 +369,36 @@ GROUP BY ALL
 """
 
 
+def fragment_term_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents and fragments that hold all words of each stored search, ranked
+    by how often the words occur. All hits are returned."""
+    searches = read_table(spark, base_dir, "term_searches")
+    documents = search_index(searches, build_document_text_index(spark, base_dir)).withColumn("kind", F.lit("document"))
+    fragments = search_index(searches, build_fragment_text_index(spark, base_dir)).withColumn("kind", F.lit("fragment"))
+    ranked = _assign_ids(documents.unionByName(fragments), [F.col("score").desc(), F.col("id").asc()], id_col="rank",
+                     max_value=None, partition_by=["search_id", "kind"])
+    return ranked.select("search_id", "kind", "id", "score", F.col("rank").cast("int"))
+
+
+FRAGMENT_TERM_SEARCH_SQL = f"""
+WITH words AS (
+  SELECT DISTINCT search_id, lower(unnest(regexp_extract_all(term, '[\\pL\\p{{Nd}}]+'))) AS term
+  FROM (SELECT search_id, unnest(terms) AS term FROM term_searches)
+),
+postings AS (
+  SELECT 'document' AS kind, * FROM ({BUILD_DOCUMENT_TEXT_INDEX_SQL})
+  UNION ALL SELECT 'fragment', * FROM ({BUILD_FRAGMENT_TEXT_INDEX_SQL})
+),
+hits AS (
+  SELECT search_id, kind, id, CAST(sum(tf) AS BIGINT) AS score, count(*) AS found
+  FROM words JOIN postings USING (term) GROUP BY ALL
+)
+SELECT search_id, kind, id, score,
+       CAST(row_number() OVER (PARTITION BY search_id, kind ORDER BY score DESC, id) AS INTEGER) AS rank
+FROM hits h WHERE found = (SELECT count(*) FROM words w WHERE w.search_id = h.search_id)
+"""
+
+
 def sync_document_index(index: VersionedTable, changed_docs: DataFrame, deleted_ids: DataFrame) -> DataFrame:
     """Publish a new version of the word index after documents changed
     (``changed_docs``: id and new text) or were deleted (``deleted_ids``).
@@ -391,3 +421,30 @@ def insert_header_batches(batches: DataFrame, batch_col: str, target: str) -> Bu
     a NULL id or an id repeated inside the batch or already inserted fails
     the whole batch. Accepted items are appended to ``target``."""
     return bulk_insert(batches, batch_col, "items", "id", HEADER_RULES, target=target)
+
+
+def append_header_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The header table after the submitted batches were added to it, each whole
+    or not at all.
+
+    A batch fails on an id that it repeats or that the table holds by then.
+    Missing ids are filled in above all ids of the table and of all batches, in
+    order of batch and position. The table and the failed batches with their
+    errors are stored together.
+    """
+    root = fresh_dir(spark, "header-batches")
+    headers = _headers(spark, base_dir).select(*HEADER_FIELDS)
+    batches = read_table(spark, base_dir, "header_batches")
+    failed = bulk_insert(batches, "batch_id", "items", "id", [], existing_keys=headers.select("id")).failed
+    errors = VersionedTable(spark, f"{root}/failed")
+    errors.publish(failed)
+    items = flatten_batches(batches, "batch_id", "items")
+    accepted = items.join(errors.read().select("batch_id"), "batch_id", "left_anti")
+    top = headers.select("id").union(items.select("id")).agg(F.max("id")).first()[0] or 0
+    filled = _assign_ids(accepted.where("id IS NULL").drop("id"), ["batch_id", "pos"], id_col="id", start=top + 1,
+                     max_value=None)
+    columns = [*HEADER_FIELDS, "batch_id"]
+    table = VersionedTable(spark, f"{root}/lob_header")
+    table.publish(headers.withColumn("batch_id", F.lit(None).cast("long")).select(*columns)
+                  .unionByName(accepted.where("id IS NOT NULL").select(*columns)).unionByName(filled.select(*columns)))
+    return table.read()

@@ -292,6 +292,26 @@ WHERE d.metric = 'teq_dequeued_msgs' AND e.metric = 'teq_enqueued_msgs'
 """
 
 
+def queue_backlog_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each queue's consumers fell behind: unbroken periods on the grid with
+    fewer messages dequeued than enqueued, and the backlog built up in each."""
+    return T.backlog_periods(throughput_by_queue(spark, base_dir), ENQUEUED, DEQUEUED, STEP_SECONDS)
+
+
+QUEUE_BACKLOG_PERIODS_SQL = f"""
+WITH r AS ({THROUGHPUT_BY_QUEUE_SQL}),
+behind AS (
+  SELECT e.queue_name, e.t, d.rate / e.rate AS ratio, 60 * (e.rate - d.rate) AS backlog,
+         epoch(e.t) // 60 - row_number() OVER (PARTITION BY e.queue_name ORDER BY e.t) AS period
+  FROM r e JOIN r d ON d.queue_name IS NOT DISTINCT FROM e.queue_name AND d.t = e.t
+  WHERE e.metric = 'teq_enqueued_msgs' AND d.metric = 'teq_dequeued_msgs' AND e.rate <> 0 AND d.rate / e.rate < 1
+)
+SELECT queue_name, min(t) AS start_t, max(t) AS end_t, count(*) AS steps, min(ratio) AS lowest_ratio,
+       sum(backlog) AS backlog
+FROM behind GROUP BY queue_name, period
+"""
+
+
 def _grid_totals(spark, base_dir, metrics, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
     rows = T.select_series(_samples(spark, base_dir), metrics)
     values = T.resample_series(rows, start, end, STEP_SECONDS, LOOKBACK_SECONDS)

@@ -136,6 +136,11 @@ def top_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.top_statements(_stmts(spark, base_dir))
 
 
+def statement_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which kinds of statement cost most."""
+    return M.statement_shapes(_stmts(spark, base_dir))
+
+
 def cache_hit_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four precomputed cache hit ratios from the metric history."""
     return M.select_ratios(read_table(spark, base_dir, "sysmetric"))

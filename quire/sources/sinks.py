@@ -143,12 +143,11 @@ def bulk_insert(batches: DataFrame, batch_col: str, items_col: str, key: str,
     intrinsic = judged.where(F.col("__rule").isNotNull()).groupBy(batch_col).agg(
         F.min_by("__rule", F.struct("pos")).alias("rule"))
     candidates = judged.join(intrinsic.select(batch_col), on=batch_col, how="left_anti")
-    status = _resolve_conflicts(candidates, batch_col, key)
+    status = _resolve_conflicts(candidates.where(F.col(key).isNotNull()), batch_col, key)
     conflict_failed = status.where(F.col("__s") == "F").select(batch_col, F.lit(f"{key}_exists").alias("rule"))
     failed = intrinsic.unionByName(conflict_failed)
-    ok_batches = status.where(F.col("__s") == "S").select(batch_col)
     item_cols = [c for c in items.columns if c not in (batch_col, "pos")]
-    inserted = candidates.join(ok_batches, on=batch_col, how="inner").select(*item_cols, batch_col)
+    inserted = candidates.join(conflict_failed.select(batch_col), on=batch_col, how="left_anti").select(*item_cols, batch_col)
     if target is not None:
         inserted.write.mode("append").parquet(target)
         inserted = batches.sparkSession.read.parquet(target)

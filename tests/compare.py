@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["doc_files", "lob_header", "lob_detail", "list_batches", "queue_samples", "sql_stats", "segments",
-          "sysmetric", "db_settings", "dict_objects", "dict_constraints", "dict_comments"]
+          "sysmetric", "db_settings", "dict_objects", "dict_constraints", "dict_comments", "term_searches"]
 
 
 def data_dir(scale: str) -> str:
