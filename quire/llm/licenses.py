@@ -80,8 +80,10 @@ def match_notices(sentences: DataFrame, templates: Mapping[str, str] = TEMPLATES
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text",
-                  templates: Mapping[str, str] = TEMPLATES, least: float = 0.6) -> DataFrame:
-    """One row per row of ``files``: ``path``, ``license`` and ``score`` of its
+                  templates: Mapping[str, str] = TEMPLATES, least: float = 0.6,
+                  id_col: str | None = None) -> DataFrame:
+    """One row per row of ``files``: ``doc_id`` if there is an ``id_col`` (several
+    files may share a path), ``path``, ``license`` and ``score`` of its
     best notice, and ``inherited_from``, the directory whose licence file gave
     them if the file has no notice. Paths are separated by ``/``. NULL texts and
     paths have no notice and no directory. Other columns are not read. ``files``
@@ -95,7 +97,8 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     directory = F.array_join(F.slice(parts, F.lit(1), F.greatest(F.lit(0), F.size(parts) - 1)), "/")
     declared = own.where(F.element_at(parts, -1).rlike(LICENSE_FILE)).groupBy(directory.alias("directory")).agg(
         F.max("own").alias("given"))
-    paths = stored(files.select(F.monotonically_increasing_id().alias("row"), F.col(path_col).alias("path"))
+    ids = [F.col(id_col).alias("doc_id")] if id_col else []
+    paths = stored(files.select(F.monotonically_increasing_id().alias("row"), *ids, F.col(path_col).alias("path"))
                    .join(own.select("row", "own"), "row", "left"))
     # Files of a directory share their ancestors, so these are looked up once for each directory.
     folders = paths.where("own IS NULL AND path IS NOT NULL").select(directory.alias("folder")).distinct()
@@ -107,5 +110,5 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
         F.max(F.struct("up.depth", "directory", "given")).alias("nearest"))
     chosen = F.coalesce("own", "nearest.given")
     return paths.join(nearest, F.col("own").isNull() & (directory == F.col("folder")), "left").select(
-        "row", "path", chosen["license"].alias("license"), chosen["score"].alias("score"),
+        "row", *["doc_id" for _ in ids], "path", chosen["license"].alias("license"), chosen["score"].alias("score"),
         F.when(F.col("own").isNull(), F.col("nearest.directory")).alias("inherited_from"))

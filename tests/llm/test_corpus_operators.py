@@ -131,6 +131,13 @@ def test_licences_pass_down_the_tree(spark):
                      "LICENSE": ("Apache-2.0", None)}
 
 
+def test_files_of_one_path_keep_their_ids(spark):
+    files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/LICENSE", "Licensed under CC BY-NC 4.0."),
+             (3, "b/LICENSE", "no notice")]
+    found = scan_licenses(spark.createDataFrame(files, "id long, path string, text string"), id_col="id")
+    assert {r["doc_id"]: r["license"] for r in found.collect()} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: None}
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     """Made-up chat turns: a chain of calls, a circle, and broken arguments."""
     schemas = {"add": {"properties": {"x": {"type": "integer"}, "y": {"type": "integer"}}, "required": ["x"]}}
