@@ -13,6 +13,8 @@ sketch per group, so a source may hold any share of the rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +28,8 @@ from quire.tables import read_table
 GROUP = ("lang", "source")
 # Share of a group that the estimate is fitted to.
 SHARE = 0.75
-MAX_STEPS = 5
+# A determinant has stopped falling when its logarithm falls by less than this.
+SETTLED = 1e-3
 # Squared distance that a normal vector of three values exceeds once in 10**8.
 LIMIT = 39.7
 # Factor that makes the covariance of the nearest 75 % of a three-dimensional
@@ -64,35 +67,39 @@ def squared_distance(x: list[Column], centre: Column, precision: Column) -> Colu
 
 
 def fit_groups(vectors: DataFrame, columns: list[str], floors: list[float], group: list[str],
-               share: float = SHARE, max_steps: int = MAX_STEPS) -> DataFrame:
+               share: float = SHARE) -> DataFrame:
     """Robust ``centre`` and ``precision`` (inverse covariance) of each group.
     NULL is a group value like any other; a group of one row has the floors as
-    its spread."""
+    its spread. Floors must be above 0: they bound the determinant from below, so
+    every group settles."""
     n = len(columns)
     x = [F.col(c) for c in columns]
     quartiles = vectors.groupBy(*group).agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in columns])
     spread = [F.pow((c[2] - c[0]) / 1.349, 2) + f * f for c, f in zip(x, floors)]
     fit = quartiles.select(*group, F.array(*[c[1] for c in x]).alias("centre"), F.array(
-        *[spread[i] if i == j else F.lit(0.0) for i in range(n) for j in range(n)]).alias("covariance"))
-    before = None
-    for _ in range(max_steps):
-        fit = stored(fit.withColumn("precision", _inverse("covariance")))
-        # The determinant of a covariance only falls from step to step.
-        volume = fit.agg(F.sum(F.log(_determinant(F.col("covariance"), n)))).first()[0]
-        if volume is None or before is not None and before - volume < 1e-3 * abs(before):
-            break
-        before = volume if before is not None else float("inf")
-        near = _with_group(vectors, fit, group).withColumn(
+        *[spread[i] if i == j else F.lit(0.0) for i in range(n) for j in range(n)]).alias("covariance"),
+        F.lit(float("inf")).alias("before"))
+    # The quartiles' determinant is no measure for those of the fits that follow.
+    volume, done = F.lit(float("inf")), []
+    while True:
+        fit = stored(fit.withColumn("precision", _inverse("covariance")).withColumn("volume", volume))
+        volume = F.log(_determinant(F.col("covariance"), n))
+        falling = F.lit(not done) | F.coalesce(F.col("volume") < F.col("before") - SETTLED, F.lit(False))
+        done.append(fit.where(~falling).select(*group, "centre", "precision"))
+        fit = fit.where(falling)
+        if fit.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        near = _with_group(vectors, fit, group).where("centre IS NOT NULL").withColumn(
             "distance", squared_distance(x, F.col("centre"), F.col("precision")))
         reach = near.groupBy(*group).agg(F.percentile_approx("distance", share, 1000).alias("reach"))
         kept = _with_group(near.select(*group, *columns, "distance"), reach, group).where("distance <= reach")
         sums = kept.groupBy(*group).agg(
             F.count("*").alias("n"), *[F.avg(c).alias(c) for c in columns],
             *[F.avg(x[i] * x[j]).alias(f"p{i}{j}") for i in range(n) for j in range(i, n)])
-        fit = sums.select(*group, F.array(*x).alias("centre"), F.array(*[
+        sums = _with_group(sums, fit.select(*group, F.col("volume").alias("before")), group)
+        fit = sums.select(*group, "before", F.array(*x).alias("centre"), F.array(*[
             CONSISTENCY * (F.col(f"p{min(i, j)}{max(i, j)}") - x[i] * x[j]) + (floors[i] ** 2 if i == j else 0.0)
             for i in range(n) for j in range(n)]).alias("covariance"))
-    return fit.select(*group, "centre", "precision")
 
 
 def _determinant(m: Column, n: int) -> Column:

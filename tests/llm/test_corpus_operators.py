@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from odd_texts import documents, empty
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from quire.llm.exact_dedup import deduplicate, drop_copies
 from quire.llm.language_id import identify_languages
 from quire.llm.licenses import scan_licenses
 from quire.llm.mixing import mix_sources, mixed_documents
-from quire.llm.quality import judge_documents, keep_good_documents
+from quire.llm.quality import fit_groups, judge_documents, keep_good_documents
 from quire.llm.tool_calls import link_tool_calls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +55,21 @@ def test_outliers_go_and_clean_documents_stay(spark):
     assert judge_documents(documents(spark)).count() == documents(spark).count()
 
 
+def test_estimates_are_refitted_until_they_settle(spark):
+    """Widely spread values with 30 % outliers take many steps."""
+    rnd = random.Random(6)
+    rows = [(g, *(rnd.gauss(0, 3) + (9 if i % 10 < 3 else 0) for _ in range(3))) for g in range(40) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "g int, a double, b double, c double")
+    fits = {r["g"]: r for r in fit_groups(vectors, ["a", "b", "c"], [0.05] * 3, ["g"]).collect()}
+    assert len(fits) == 40 and all(len(r["precision"]) == 9 for r in fits.values())
+    for g, r in fits.items():
+        x = np.array([v[1:] for v in rows if v[0] == g])
+        d = x - r["centre"]
+        near = x[np.argsort(np.einsum("ki,ij,kj->k", d, np.reshape(r["precision"], (3, 3)), d))[:150]]
+        again = np.linalg.slogdet(1.61 * np.cov(near.T, bias=True) + 0.05 ** 2 * np.eye(3))[1]
+        assert again > -np.linalg.slogdet(np.reshape(r["precision"], (3, 3)))[1] - 0.02
+
+
 @pytest.mark.parametrize("digest", [None, lambda text: F.length(text).cast("string")])
 def test_copies_are_found_by_content(spark, digest):
     """Also with a digest that different texts share."""
