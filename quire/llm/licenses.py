@@ -14,7 +14,7 @@ from math import log, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.stored import stored
+from quire.llm.stored import numbered, stored
 
 # Usual short notices, by SPDX identifier where there is one.
 TEMPLATES = {
@@ -86,10 +86,9 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     files may share a path), ``path``, ``license`` and ``score`` of its
     best notice, and ``inherited_from``, the directory whose licence file gave
     them if the file has no notice. Paths are separated by ``/``. NULL texts and
-    paths have no notice and no directory. Other columns are not read. ``files``
-    must come in the same order each time it is read, as tables do."""
-    placed = files.select(F.monotonically_increasing_id().alias("row"), F.col(path_col).alias("path"),
-                          notices(text_col).alias("notices"))
+    paths have no notice and no directory. Other columns are not read."""
+    ids = [F.col(id_col).alias("doc_id")] if id_col else []
+    placed, _ = numbered(files.select(*ids, F.col(path_col).alias("path"), notices(text_col).alias("notices")))
     found = stored(placed.where(F.size("notices") > 0).select("row", "path", F.explode("notices").alias("notice")))
     own = stored(found.join(match_notices(found, templates, least), "notice").groupBy("row", "path").agg(
         F.max(F.struct("score", "license")).alias("own")))
@@ -97,9 +96,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     directory = F.array_join(F.slice(parts, F.lit(1), F.greatest(F.lit(0), F.size(parts) - 1)), "/")
     declared = own.where(F.element_at(parts, -1).rlike(LICENSE_FILE)).groupBy(directory.alias("directory")).agg(
         F.max("own").alias("given"))
-    ids = [F.col(id_col).alias("doc_id")] if id_col else []
-    paths = stored(files.select(F.monotonically_increasing_id().alias("row"), *ids, F.col(path_col).alias("path"))
-                   .join(own.select("row", "own"), "row", "left"))
+    paths = stored(placed.drop("notices").join(own.select("row", "own"), "row", "left"))
     # Files of a directory share their ancestors, so these are looked up once for each directory.
     folders = paths.where("own IS NULL AND path IS NOT NULL").select(directory.alias("folder")).distinct()
     steps = F.split("folder", "/")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.stored import stored
+from quire.llm.stored import numbered, stored
 from quire.operators.keys import assign_sequence_ids, running_total
 from quire.tables import read_table
 
@@ -118,16 +118,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
                     text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The training sequence itself: a document's row appears once for each
     time it is trained on, in training order, with all its columns. Where a
-    source reaches its target inside a document, the text ends there.
-
-    Rows are told apart by their place in the input, so ``docs`` must come in
-    the same order each time it is read, as files and checkpoints do.
-    """
-    row = "row"
-    while row in docs.columns:
-        row += "_"
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    placed = _placed(numbered, weights, max_repeats, row, text_col, source_col)
+    source reaches its target inside a document, the text ends there."""
+    rows, row = numbered(docs)
+    placed = _placed(rows, weights, max_repeats, row, text_col, source_col)
     copies = placed.select(
         F.col("doc_id").alias(row), "size", "last", "source_size", "target", "cycle", "before", "passes",
         F.explode(F.sequence(F.lit(0), F.col("passes").cast("int"))).alias("pass"))
@@ -138,7 +131,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
         F.when(words < F.col("size"), words.cast("int")).alias("words")).alias(row + "_turn"))
     turn = F.col(row + "_turn")
     text = F.when(turn["words"].isNull(), F.col(text_col)).otherwise(first_words(F.col(text_col), turn["words"]))
-    return (numbered.join(turns, row).orderBy(turn["at"], row)
+    return (rows.join(turns, row).orderBy(turn["at"], row)
             .select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns]))
 
 

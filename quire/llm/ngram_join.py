@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.components import connected_components
-from quire.llm.stored import stored
+from quire.llm.stored import numbered, stored
 from quire.llm.text_arrays import mix, shingle_sets, slices, words_of
 from quire.tables import read_table
 
@@ -245,10 +245,10 @@ class NgramJoin:
             place = F.xxhash64("node") / 2.0 ** 64 + 0.5
             pivot, pivots = place * F.col("n") < pivots, 16 * pivots
 
-    def run(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``row, doc_id, n_shingles, component_id`` for every document."""
-        placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                             F.col(text_col).alias("text"))
+    def run(self, docs: DataFrame, row: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """``row, doc_id, n_shingles, component_id`` for every document of a
+        table whose rows are numbered in the column ``row``."""
+        placed = docs.select(F.col(row).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         ids = placed.select("row", "doc_id")
         described = stored(self._described(placed).join(ids, "row"))
         nodes = stored(described.where("n > 0").groupBy("node").agg(
@@ -269,24 +269,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     Letters A to Z are lower-cased. A text with fewer than ``size`` words has
     its whole word sequence as its one shingle. NULL texts and texts without
-    words have none and link with nothing. Other columns are not read. ``docs``
-    must come in the same order each time it is read, as files do.
+    words have none and link with nothing. Other columns are not read.
     """
-    return NgramJoin(size, percent).run(docs, id_col, text_col).drop("row")
+    placed, row = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
+    return NgramJoin(size, percent).run(placed, row).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """One document of each component, the first with its smallest id, and all
     that link with nothing. All columns stay."""
-    row = "row"
-    while row in docs.columns:
-        row += "_"
-    found = stored(NgramJoin(size, percent).run(docs, id_col, text_col))
+    placed, row = numbered(docs)
+    found = stored(NgramJoin(size, percent).run(placed, row, id_col, text_col))
     stays = found.where((F.col("n_shingles") > 0) & F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
         "component_id").agg(F.min("row").alias("row"))
     dropped = found.where("n_shingles > 0").join(stays, "row", "left_anti").select(F.col("row").alias(row))
-    return docs.withColumn(row, F.monotonically_increasing_id()).join(dropped, row, "left_anti").select(*docs.columns)
+    return placed.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

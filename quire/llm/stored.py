@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quire.session import fresh_dir
 
@@ -17,3 +18,15 @@ def stored(df: DataFrame, name: str = "step") -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a number for each row, stored, and the new column's name.
+
+    Spark may split files differently each time it reads them, and then numbers
+    their rows differently. Steps that match rows by number must all read this table.
+    """
+    row = "row"
+    while row in map(str.lower, df.columns):
+        row += "_"
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row

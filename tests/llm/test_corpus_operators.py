@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -15,8 +16,10 @@ from quire.llm.exact_dedup import deduplicate, drop_copies
 from quire.llm.language_id import identify_languages
 from quire.llm.licenses import scan_licenses
 from quire.llm.mixing import mix_sources, mixed_documents
+from quire.llm.ngram_join import drop_near_duplicates
 from quire.llm.quality import fit_groups, judge_documents, keep_good_documents
 from quire.llm.tool_calls import link_tool_calls
+from quire.session import fresh_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -92,6 +95,25 @@ def test_one_copy_stays(spark):
     assert drop_copies(empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("job, left", [(drop_copies, 20), (drop_near_duplicates, 20), (mixed_documents, 40)])
+def test_rows_stay_matched_when_files_are_split_anew(spark, tmp_path, monkeypatch, job, left):
+    """Every step reads the files in other splits than the step before."""
+    rows = [(i, " ".join(f"w{i % 20}x{k}" for k in range(30)), "s") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(6).write.parquet(f"{tmp_path}/docs")
+    sizes, setting = cycle(["128m", "1k", "4k"]), "spark.sql.files.maxPartitionBytes"
+
+    def split_anew(session, name):
+        session.conf.set(setting, next(sizes))
+        return fresh_dir(session, name)
+
+    monkeypatch.setattr("quire.llm.stored.fresh_dir", split_anew)
+    try:
+        texts = [r["text"] for r in job(spark.read.parquet(f"{tmp_path}/docs")).collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert len(texts) == left and set(texts) == {text for _, text, _ in rows}
+
+
 def test_mix_reaches_capped_targets(spark):
     sizes = {"a": [3, 4, 5], "b": [100, 50], "c": [200, 7, 0], None: [30] * 4}
     rows = [(s, " ".join(["w"] * n)) for s, ns in sizes.items() for n in ns]
