@@ -246,8 +246,9 @@ class NgramJoin:
             pivot, pivots = place * F.col("n") < pivots, 16 * pivots
 
     def run(self, docs: DataFrame, row: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``row, doc_id, n_shingles, component_id`` for every document of a
-        table whose rows are numbered in the column ``row``."""
+        """``row, doc_id, n_shingles, component, component_id`` for every document
+        of a table whose rows are numbered in the column ``row``. ``component``
+        tells components apart also where ids are NULL or repeated."""
         placed = docs.select(F.col(row).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         ids = placed.select("row", "doc_id")
         described = stored(self._described(placed).join(ids, "row"))
@@ -256,9 +257,12 @@ class NgramJoin:
         named = self.components(stored(self._whole_sets(placed, self._may_have_partner(placed, nodes))))
         first = named.join(nodes, "node").groupBy("component").agg(F.min("first").alias("component_id"))
         joined = stored(nodes.join(named.join(first, "component"), "node", "left").select(
-            "node", F.coalesce("component_id", "first").alias("component_id")))
-        filled = described.where("n > 0").join(joined, "node").select("row", "doc_id", "n", "component_id")
-        empty = described.where("n = 0").select("row", "doc_id", "n", F.col("doc_id").alias("component_id"))
+            "node", F.coalesce("component", "node").alias("component"),
+            F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("component_id")).alias("component_id")))
+        filled = described.where("n > 0").join(joined, "node").select(
+            "row", "doc_id", "n", "component", "component_id")
+        empty = described.where("n = 0").select("row", "doc_id", "n", F.lit(None).cast("long").alias("component"),
+                                                F.col("doc_id").alias("component_id"))
         return filled.unionByName(empty).withColumnRenamed("n", "n_shingles")
 
 
@@ -272,7 +276,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     words have none and link with nothing. Other columns are not read.
     """
     placed, row = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
-    return NgramJoin(size, percent).run(placed, row).drop("row")
+    return NgramJoin(size, percent).run(placed, row).drop("row", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -281,8 +285,8 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     that link with nothing. All columns stay."""
     placed, row = numbered(docs)
     found = stored(NgramJoin(size, percent).run(placed, row, id_col, text_col))
-    stays = found.where((F.col("n_shingles") > 0) & F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        "component_id").agg(F.min("row").alias("row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    stays = found.where("n_shingles > 0").groupBy("component").agg(first.alias("first")).select("first.row")
     dropped = found.where("n_shingles > 0").join(stays, "row", "left_anti").select(F.col("row").alias(row))
     return placed.join(dropped, row, "left_anti").select(*docs.columns)
 

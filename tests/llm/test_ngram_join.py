@@ -95,3 +95,10 @@ def test_empty_table_and_clashing_columns(spark):
     kept = drop_near_duplicates(spark.createDataFrame(rows, schema))
     assert kept.columns == ["doc_id", "text", "row", "node", "n", "component_id"]
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4]
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(6)]
+    rows = [*zip([None, None, None, 7, 7, 8], texts), (None, texts[5]), (None, texts[0])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:6], key=str)
