@@ -35,12 +35,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and cut documents so that sources reach their target weights."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, position_col="position")
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the training sequence."""
-    return encode_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Token ids of the training sequence; ``position`` gives its order."""
+    return encode_documents(docs, tokenizer_path("byte_bpe_50k.json"), keep=["position"], with_ids=True)
 
 
 STAGES = [

@@ -14,7 +14,7 @@ import hashlib
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -165,28 +165,34 @@ def decode_ids(ids: str | Column, spark: SparkSession, tokenizer: str) -> Column
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``n_tokens``, and SHA-256 digests of the ids
-    and of the text decoded from them. NULL texts count as empty; other
-    columns are not read; repeated rows give repeated results."""
+def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
+                     keep: Sequence[str] = (), with_ids: bool = False) -> DataFrame:
+    """One row per document: id, the columns to ``keep``, ``n_tokens``, and
+    SHA-256 digests of the ids and of the text decoded from them. ``with_ids``
+    adds the ``ids`` themselves, as :func:`encode_texts` returns them. NULL texts
+    count as empty; other columns are not read; repeated rows give repeated results."""
     spark = docs.sparkSession
     model = broadcast_file(spark, tokenizer)
 
-    @F.arrow_udf(_RESULT)
+    @F.arrow_udf(_RESULT + ", ids binary" * with_ids)
     def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, memo = _encoder(model.value)
         for column in columns:
-            counts, id_sums, text_sums = [], [], []
+            counts, id_sums, text_sums, held = [], [], [], []
             for part in slices(column):
                 for ids in memo.ids(pc.fill_null(part, "").to_pylist()):
+                    if with_ids:
+                        held.append(ids)
                     counts.append(len(ids) // 4)
                     id_sums.append(hashlib.sha256(ids).hexdigest())
                     text_sums.append(hashlib.sha256(encoder.decode(ids).encode("utf-8")).hexdigest())
-            yield pa.StructArray.from_arrays(
-                [pa.array(counts, pa.int64()), pa.array(id_sums, pa.string()), pa.array(text_sums, pa.string())],
-                names=["n_tokens", "ids_sha256", "decoded_sha256"])
+            columns_out = {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(id_sums, pa.string()),
+                           "decoded_sha256": pa.array(text_sums, pa.string())}
+            if with_ids:
+                columns_out["ids"] = pa.array(held, pa.binary())
+            yield pa.StructArray.from_arrays(list(columns_out.values()), names=list(columns_out))
 
-    return docs.select(F.col(id_col), round_trip(text_col).alias("r")).select(id_col, "r.*")
+    return docs.select(id_col, *keep, round_trip(text_col).alias("r")).select(id_col, *keep, "r.*")
 
 
 def document_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -115,24 +115,31 @@ def first_words(text: Column, n: Column) -> Column:
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                     curriculum: Sequence[Sequence[float]] = CURRICULUM, id_col: str = "doc_id",
-                    text_col: str = "text", source_col: str = "source") -> DataFrame:
+                    text_col: str = "text", source_col: str = "source", position_col: str | None = None) -> DataFrame:
     """The training sequence itself: a document's row appears once for each
     time it is trained on, in training order, with all its columns. Where a
-    source reaches its target inside a document, the text ends there."""
+    source reaches its target inside a document, the text ends there.
+    ``position_col`` names a new column with the place in the sequence (1, 2, ...),
+    as tables of several files don't keep their order."""
     rows, row = numbered(docs)
     placed = _placed(rows, weights, max_repeats, row, text_col, source_col)
     copies = placed.select(
         F.col("doc_id").alias(row), "size", "last", "source_size", "target", "cycle", "before", "passes",
         F.explode(F.sequence(F.lit(0), F.col("passes").cast("int"))).alias("pass"))
     words = F.when(F.col("pass") < F.col("passes"), F.col("size")).otherwise(F.col("last"))
-    turns = copies.where(words > 0).select(row, F.struct(
+    turns = copies.where(words > 0).select(row, "pass", F.struct(
         progress_of(F.col("before") + F.col("pass") * F.col("source_size"), F.col("target"), F.col("cycle"),
                     curriculum).alias("at"),
         F.when(words < F.col("size"), words.cast("int")).alias("words")).alias(row + "_turn"))
     turn = F.col(row + "_turn")
+    order, added = [turn["at"], F.col(row)], []
+    if position_col:
+        turns = assign_sequence_ids(turns.withColumn("at", turn["at"]), ["at", row, "pass"], position_col, max_value=None)
+        order = added = [F.col(position_col)]
+    turns = turns.select(row, row + "_turn", *added)
     text = F.when(turn["words"].isNull(), F.col(text_col)).otherwise(first_words(F.col(text_col), turn["words"]))
-    return (rows.join(turns, row).orderBy(turn["at"], row)
-            .select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns]))
+    return (rows.join(turns, row).orderBy(*order)
+            .select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns], *added))
 
 
 def training_order(mixed: DataFrame, position: str = "position") -> DataFrame:

@@ -12,8 +12,10 @@ import pytest
 from odd_texts import documents, empty
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quire.llm.bpe import decode_ids, encode_documents, encode_texts
 from quire.llm.simple8b import pack, unpack
+from quire.llm.stored import stored
 from quire.llm.token_counts import ChunkedCounter, count_tokens
 from quire.llm.token_files import read_token_files, write_token_files
 from quire.llm.tokenizer_files import tokenizer_path
@@ -87,3 +89,13 @@ def test_trie_encoding_matches_the_library(spark, library_ids):
     back = there.select("text", decode_ids("ids", spark, BYTE_BPE).alias("decoded"))
     assert back.where(F.coalesce("text", F.lit("")) != F.col("decoded")).count() == 0
     assert encode_documents(empty(spark), BYTE_BPE).count() == 0
+
+
+def test_training_sequence_has_ids_in_order(spark):
+    rows = [(i, " ".join(f"w{i}" for _ in range(20 + i)), f"s{i % 3}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = stored(corpus_pipeline.source_mix(spark, docs, ""))
+    want = [(r["doc_id"], r["text"]) for r in corpus_pipeline.source_mix(spark, docs, "").collect()]
+    found = corpus_pipeline.bpe_encoding(spark, mixed, "").orderBy("position")
+    got = found.select("position", "doc_id", decode_ids("ids", spark, BYTE_BPE).alias("text")).collect()
+    assert [tuple(r) for r in got] == [(k, *row) for k, row in enumerate(want, 1)]
