@@ -34,8 +34,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and cut documents so that sources reach their target weights."""
-    return mixed_documents(docs, position_col="position")
+    """Repeat or leave out whole documents so that sources come near their target weights."""
+    return mixed_documents(docs, position_col="position", whole=True)
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,11 +115,12 @@ def first_words(text: Column, n: Column) -> Column:
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                     curriculum: Sequence[Sequence[float]] = CURRICULUM, id_col: str = "doc_id",
-                    text_col: str = "text", source_col: str = "source", position_col: str | None = None) -> DataFrame:
+                    text_col: str = "text", source_col: str = "source", position_col: str | None = None,
+                    whole: bool = False) -> DataFrame:
     """The training sequence itself: a document's row appears once for each
     time it is trained on, in training order, with all its columns. Where a
-    source reaches its target inside a document, the text ends there.
-    ``position_col`` names a new column with the place in the sequence (1, 2, ...),
+    source reaches its target inside a document, the text ends there, unless
+    documents are to stay ``whole``. ``position_col`` names a new column with the place in the sequence (1, 2, ...),
     as tables of several files don't keep their order."""
     rows, row = numbered(docs)
     placed = _placed(rows, weights, max_repeats, row, text_col, source_col)
@@ -130,7 +131,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     turns = copies.where(words > 0).select(row, "pass", F.struct(
         progress_of(F.col("before") + F.col("pass") * F.col("source_size"), F.col("target"), F.col("cycle"),
                     curriculum).alias("at"),
-        F.when(words < F.col("size"), words.cast("int")).alias("words")).alias(row + "_turn"))
+        F.when(F.lit(not whole) & (words < F.col("size")), words.cast("int")).alias("words")).alias(row + "_turn"))
     turn = F.col(row + "_turn")
     order, added = [turn["at"], F.col(row)], []
     if position_col:

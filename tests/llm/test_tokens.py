@@ -99,3 +99,4 @@ def test_training_sequence_has_ids_in_order(spark):
     found = corpus_pipeline.bpe_encoding(spark, mixed, "").orderBy("position")
     got = found.select("position", "doc_id", decode_ids("ids", spark, BYTE_BPE).alias("text")).collect()
     assert [tuple(r) for r in got] == [(k, *row) for k, row in enumerate(want, 1)]
+    assert {(r["doc_id"], r["text"]) for r in got} <= {row[:2] for row in rows}
