@@ -1,8 +1,9 @@
 """Licences of files: notices matched to templates, then inherited by directory.
 
-A sentence that mentions a licence is compared with template notices by the
-cosine of sparse TF-IDF vectors. A file without a notice of its own has the
-licence of the nearest directory above it that holds a licence file.
+Whole files, comments and paragraphs are compared with full licence texts, their
+titles and usual headers, and single sentences with short notices, by the cosine
+of sparse TF-IDF vectors. A file without a notice of its own has the licence of
+the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from math import log, sqrt
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,43 @@ TEMPLATES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
     "Proprietary": "All rights reserved",
 }
+_GNU = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}
+ as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."""
+_CC = "Creative Commons Attribution{} 4.0 International Public License"
+# Titles and usual headers. A template's name is a licence, then what it is.
+HEADERS = {
+    "Apache-2.0 title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Apache-2.0 header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+ compliance with the License. You may obtain a copy of the License at""",
+    "MIT title": "The MIT License (MIT)",
+    "MIT header": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+ associated documentation files (the "Software"), to deal in the Software without restriction, including without
+ limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+ and to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
+    "BSD-2-Clause title": "BSD 2-Clause License",
+    "BSD-3-Clause title": "BSD 3-Clause License",
+    "GPL-2.0 title": "GNU General Public License Version 2, June 1991",
+    "GPL-2.0 header": _GNU.format("program", "General Public License", 2),
+    "GPL-3.0 title": "GNU General Public License Version 3, 29 June 2007",
+    "GPL-3.0 header": _GNU.format("program", "General Public License", 3),
+    "LGPL-3.0 title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "LGPL-3.0 header": _GNU.format("library", "Lesser General Public License", 3),
+    "MPL-2.0 title": "Mozilla Public License Version 2.0",
+    "MPL-2.0 header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+ MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "CC-BY-4.0 title": _CC.format(""),
+    "CC-BY-SA-4.0 title": _CC.format("-ShareAlike"),
+    "CC-BY-NC-4.0 title": _CC.format("-NonCommercial"),
+    "CC0-1.0 title": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+# Least cosine of a file, comment or paragraph with a full text, title or header.
+LEAST_WHOLE = 0.85
+SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]+?)(?:-only|-or-later|\+)?(?![A-Za-z0-9.+-])"
+# Starts of comment lines, and lines that are none.
+MARK = r"(?://+|/\*+|\*+/?|#+|;+|--+|<!--|%+)"
+COMMENT_MARK = rf"(?m)^[ \t]*{MARK}[ \t]?"
+NO_COMMENT = rf"(?m)^(?![ \t]*{MARK}).*$"
+BLOCK_COMMENT = r"(?s)/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}"
 CUE = r"(?i)licen[sc]e|rights reserved|public domain|copyright|spdx"
 SENTENCE_END = r"\n|(?<=[.!?;])\s"
 TERM = r"[\p{L}\p{N}]+(?:\.[0-9]+)*"
@@ -57,17 +96,36 @@ def notices(text: str | Column) -> Column:
     return F.when(text.rlike(CUE), F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUE)))
 
 
+def full_texts() -> dict[str, str]:
+    """Template texts of whole licences, their titles and headers."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return HEADERS | {f"{f.stem} text": f.read_text("utf-8") for f in files}
+
+
+def passages(text: str | Column) -> Column:
+    """A text that mentions a licence, and its comments and paragraphs that do,
+    all without comment marks."""
+    text = F.col(text) if isinstance(text, str) else text
+    bare = F.regexp_replace(text, COMMENT_MARK, "")
+    comments = F.concat(F.split(text, NO_COMMENT), F.regexp_extract_all(text, F.lit(BLOCK_COMMENT), F.lit(0)))
+    found = F.concat(F.array(bare), F.split(bare, r"\n[ \t\r]*\n"),
+                     F.transform(comments, lambda c: F.regexp_replace(c, COMMENT_MARK, "")))
+    return F.when(text.rlike(CUE), F.array_distinct(F.filter(found, lambda s: s.rlike(CUE))))
+
+
 def match_notices(sentences: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.6) -> DataFrame:
     """``notice, license, score`` of each distinct ``notice`` whose cosine with
-    its best template is at least ``least``; ties go to the later name."""
+    its best template is at least ``least``; ties go to the later name. Of a
+    template's name, the part before a space is the licence."""
     spark = sentences.sparkSession
     known, other, vectors = template_vectors(templates)
     # A few terms for each template: fixed tables, whatever the corpus size.
     idf = spark.createDataFrame(list(known.items()), "term string, idf double")
     template = spark.createDataFrame([(t, name, w) for name, v in vectors.items() for t, w in v.items()],
                                      "term string, license string, part double")
-    terms = (sentences.select("notice").distinct()
-             .select("notice", F.explode(F.regexp_extract_all(F.lower("notice"), F.lit(TERM), F.lit(0))).alias("term"))
+    # Notices can be whole files, so their terms are grouped by digest.
+    distinct = sentences.select(F.sha2("notice", 256).alias("digest"), "notice").dropDuplicates(["digest"])
+    terms = (distinct.select(F.col("digest").alias("notice"), F.explode(F.regexp_extract_all(F.lower("notice"), F.lit(TERM), F.lit(0))).alias("term"))
              .groupBy("notice", "term").agg(F.count("*").alias("n")).join(F.broadcast(idf), "term", "left")
              .select("notice", "term", (F.col("n") * F.coalesce("idf", F.lit(other))).alias("weight")))
     norms = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
@@ -76,27 +134,37 @@ def match_notices(sentences: DataFrame, templates: Mapping[str, str] = TEMPLATES
     scored = products.join(norms, "notice").select(
         "notice", F.struct((F.col("product") / F.col("norm")).alias("score"), "license").alias("best"))
     return scored.groupBy("notice").agg(F.max("best").alias("best")).where(F.col("best.score") >= least).select(
-        "notice", "best.license", "best.score")
+        F.col("notice").alias("digest"), F.substring_index("best.license", " ", 1).alias("license"), "best.score").join(
+        distinct, "digest").select("notice", "license", "score")
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text",
                   templates: Mapping[str, str] = TEMPLATES, least: float = 0.6,
                   id_col: str | None = None) -> DataFrame:
-    """One row per row of ``files``: ``doc_id`` if there is an ``id_col`` (several
+    """Licences by ``templates`` (short notices), full texts, titles, headers and
+    SPDX lines; "Proprietary" counts only where no other licence matches.
+
+    One row per row of ``files``: ``doc_id`` if there is an ``id_col`` (several
     files may share a path), ``path``, ``license`` and ``score`` of its
     best notice, and ``inherited_from``, the directory whose licence file gave
     them if the file has no notice. Paths are separated by ``/``. NULL texts and
     paths have no notice and no directory. Other columns are not read."""
     ids = [F.col(id_col).alias("doc_id")] if id_col else []
-    placed, _ = numbered(files.select(*ids, F.col(path_col).alias("path"), notices(text_col).alias("notices")))
+    placed, _ = numbered(files.select(*ids, F.col(path_col).alias("path"), notices(text_col).alias("notices"),
+                                      passages(text_col).alias("passages")))
     found = stored(placed.where(F.size("notices") > 0).select("row", "path", F.explode("notices").alias("notice")))
-    own = stored(found.join(match_notices(found, templates, least), "notice").groupBy("row", "path").agg(
-        F.max(F.struct("score", "license")).alias("own")))
+    whole = stored(placed.where(F.size("passages") > 0).select("row", "path", F.explode("passages").alias("notice")))
+    named = found.select("row", "path", F.regexp_extract("notice", SPDX, 1).alias("license"), F.lit(1.0).alias("score"))
+    matched = (found.join(match_notices(found, templates, least), "notice")
+               .unionByName(whole.join(match_notices(whole, full_texts(), LEAST_WHOLE), "notice")).drop("notice")
+               .unionByName(named.where("license != ''")))
+    own = stored(matched.groupBy("row", "path").agg(F.max(F.struct(
+        (F.col("license") != "Proprietary").alias("open"), "score", "license")).alias("own")))
     parts = F.split("path", "/")
     directory = F.array_join(F.slice(parts, F.lit(1), F.greatest(F.lit(0), F.size(parts) - 1)), "/")
     declared = own.where(F.element_at(parts, -1).rlike(LICENSE_FILE)).groupBy(directory.alias("directory")).agg(
         F.max("own").alias("given"))
-    paths = stored(placed.drop("notices").join(own.select("row", "own"), "row", "left"))
+    paths = stored(placed.drop("notices", "passages").join(own.select("row", "own"), "row", "left"))
     # Files of a directory share their ancestors, so these are looked up once for each directory.
     folders = paths.where("own IS NULL AND path IS NOT NULL").select(directory.alias("folder")).distinct()
     steps = F.split("folder", "/")

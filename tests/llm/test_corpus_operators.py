@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.exact_dedup import deduplicate, drop_copies
 from quire.llm.language_id import identify_languages
-from quire.llm.licenses import scan_licenses
+from quire.llm.licenses import full_texts, scan_licenses
 from quire.llm.mixing import mix_sources, mixed_documents
 from quire.llm.ngram_join import drop_near_duplicates
 from quire.llm.quality import fit_groups, judge_documents, keep_good_documents
@@ -169,6 +169,27 @@ def test_licences_pass_down_the_tree(spark):
                      "LICENSE": ("Apache-2.0", None)}
 
 
+def test_whole_texts_and_headers_are_recognised(spark):
+    """Source files and stories are made up for the test."""
+    texts = {name.split()[0]: text for name, text in full_texts().items() if name.endswith(" text")}
+    mit = texts["MIT"].split("\n", 2)[2].replace("<year> <copyright holders>", "2020 A. Writer")
+    header = """ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+"""
+    story = "The river ran past the old house, and the garden of the mill was quiet in the morning. " * 40
+    files = [(name, name, text) for name, text in texts.items()] + [
+        ("MIT", "no title", mit), ("MIT", "spdx", "# SPDX-License-Identifier: MIT\nimport os\n"),
+        ("MIT", "comment", "".join(f"// {line}\n" for line in mit.split("\n")) + "int main() { return 0; }\n" * 50),
+        ("GPL-2.0", "head", texts["GPL-2.0"][:600]), ("GPL-2.0", "wrapped", f"/*\n{header} */\nint x;\n"),
+        ("GPL-2.0", "spdx gpl", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        ("Proprietary", "reserved", story + "\nAll rights reserved.\n"), (None, "story", story + "A poetic licence.")]
+    found = {r["path"]: r["license"] for r in scan_licenses(
+        spark.createDataFrame(files, "want string, path string, text string")).collect()}
+    assert found == {path: want for want, path, _ in files}
+
+
 def test_files_of_one_path_keep_their_ids(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/LICENSE", "Licensed under CC BY-NC 4.0."),
              (3, "b/LICENSE", "no notice")]
