@@ -89,12 +89,13 @@ class TrieEncoder:
         """Ids of distinct words, in one depth-first walk of their trie."""
         out: dict[bytes, bytes] = {}
         id_of, follows, lengths = self.id_of, self.follows, self.lengths
-        last, encoded, before = [-1], [b""], b""  # of every prefix on the path to the current word
+        # Of every prefix on the path to the current word, its last token and where that starts.
+        last, starts, before = [-1], [0], b""
         for word in sorted(words):
             depth, most = 0, min(len(word), len(before))
             while depth < most and word[depth] == before[depth]:
                 depth += 1
-            del last[depth + 1:], encoded[depth + 1:]
+            del last[depth + 1:], starts[depth + 1:]
             for end in range(depth + 1, len(word) + 1):
                 for length in chain(*(lengths.get(word[end - k:end], ()) for k in range(min(3, end), 0, -1))):
                     start = end - length
@@ -107,8 +108,12 @@ class TrieEncoder:
                 else:
                     raise ValueError("a byte is missing from the vocabulary")
                 last.append(token)
-                encoded.append(encoded[start] + token.to_bytes(4, "little"))
-            out[word], before = encoded[-1], word
+                starts.append(start)
+            ids, end = [], len(word)
+            while end:
+                ids.append(last[end])
+                end = starts[end]
+            out[word], before = np.array(ids[::-1], dtype="<u4").tobytes(), word
         return out
 
     def __call__(self, strings: list[str]) -> list[bytes]:

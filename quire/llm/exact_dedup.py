@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.stored import numbered, stored
+from quire.llm.stored import every, numbered, stored
 from quire.tables import read_table
 
 SALTS = 32
@@ -76,7 +76,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     stays = copies.where(F.col("id").eqNullSafe(F.col("keep_id"))).groupBy("digest", "check").agg(
         F.min("row").alias("row"))
     dropped = copies.join(stays, "row", "left_anti").select(F.col("row").alias(row))
-    return placed.join(dropped, row, "left_anti").select(*docs.columns)
+    return placed.join(dropped, row, "left_anti").select(*every(docs))
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.stored import numbered, stored
+from quire.llm.stored import every, numbered, stored, unused
 from quire.operators.keys import assign_sequence_ids, running_total
 from quire.tables import read_table
 
@@ -121,8 +121,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     time it is trained on, in training order, with all its columns. Where a
     source reaches its target inside a document, the text ends there, unless
     documents are to stay ``whole``. ``position_col`` names a new column with the place in the sequence (1, 2, ...),
-    as tables of several files don't keep their order."""
+    as tables of several files don't keep their order; it takes the place of a column of that name."""
+    if position_col:
+        docs = docs.drop(position_col)
     rows, row = numbered(docs)
+    turn_name = unused(rows, "turn")
     placed = _placed(rows, weights, max_repeats, row, text_col, source_col)
     copies = placed.select(
         F.col("doc_id").alias(row), "size", "last", "source_size", "target", "cycle", "before", "passes",
@@ -131,16 +134,16 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     turns = copies.where(words > 0).select(row, "pass", F.struct(
         progress_of(F.col("before") + F.col("pass") * F.col("source_size"), F.col("target"), F.col("cycle"),
                     curriculum).alias("at"),
-        F.when(F.lit(not whole) & (words < F.col("size")), words.cast("int")).alias("words")).alias(row + "_turn"))
-    turn = F.col(row + "_turn")
+        F.when(F.lit(not whole) & (words < F.col("size")), words.cast("int")).alias("words")).alias(turn_name))
+    turn = F.col(turn_name)
     order, added = [turn["at"], F.col(row)], []
     if position_col:
         turns = assign_sequence_ids(turns.withColumn("at", turn["at"]), ["at", row, "pass"], position_col, max_value=None)
         order = added = [F.col(position_col)]
-    turns = turns.select(row, row + "_turn", *added)
+    turns = turns.select(row, turn_name, *added)
     text = F.when(turn["words"].isNull(), F.col(text_col)).otherwise(first_words(F.col(text_col), turn["words"]))
     return (rows.join(turns, row).orderBy(*order)
-            .select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns], *added))
+            .select(*[text.alias(name) if name == text_col else c for name, c in zip(docs.columns, every(docs))], *added))
 
 
 def training_order(mixed: DataFrame, position: str = "position") -> DataFrame:

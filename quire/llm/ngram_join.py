@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.components import connected_components
-from quire.llm.stored import numbered, stored
+from quire.llm.stored import every, numbered, stored
 from quire.llm.text_arrays import mix, shingle_sets, slices, words_of
 from quire.tables import read_table
 
@@ -288,7 +288,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     stays = found.where("n_shingles > 0").groupBy("component").agg(first.alias("first")).select("first.row")
     dropped = found.where("n_shingles > 0").join(stays, "row", "left_anti").select(F.col("row").alias(row))
-    return placed.join(dropped, row, "left_anti").select(*docs.columns)
+    return placed.join(dropped, row, "left_anti").select(*every(docs))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -121,7 +121,8 @@ def judge_documents(docs: DataFrame, text_col: str = "text", group: tuple[str, .
     """``(document, statistics, base_failed, kept)`` for every row, where
     ``document`` is the whole input row. NULL and empty texts have no words and
     fail the base rules. Documents that fail them do not shape the estimates."""
-    judged = docs.select(F.struct("*").alias("document"), text_statistics(text_col).alias("statistics"))
+    # Stored, as each text is read three times below and its statistics are costly.
+    judged = stored(docs.select(F.struct("*").alias("document"), text_statistics(text_col).alias("statistics")))
     stats, names = F.col("statistics"), [f"group_{i}" for i in range(len(group))]
     keys = [F.col("document")[c].alias(name) for c, name in zip(group, names)]
     found = features(stats)

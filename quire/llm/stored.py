@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.session import fresh_dir
@@ -20,13 +20,23 @@ def stored(df: DataFrame, name: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def every(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, also those with a dot or a backtick in their name."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     """``df`` with a number for each row, stored, and the new column's name.
 
     Spark may split files differently each time it reads them, and then numbers
     their rows differently. Steps that match rows by number must all read this table.
     """
-    row = "row"
-    while row in map(str.lower, df.columns):
-        row += "_"
+    row = unused(df, "row")
     return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row

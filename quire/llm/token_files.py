@@ -25,20 +25,18 @@ from pyspark.sql import functions as F
 from quire.llm.simple8b import pack, unpack
 from quire.llm.text_arrays import slices
 from quire.llm.tokenizer_files import broadcast_file, tokenizer_path
-from quire.llm.word_memo import library_memo
+from quire.llm.word_memo import library_encoder
 from quire.session import fresh_dir
 from quire.tables import read_table
 
 BLOCK_IDS = 1 << 14
-ROW_IDS = 1 << 18
 _ROW = ("part int, ids_before long, doc_ids array<long>, lengths array<long>, words binary, escaped binary, "
         "word_offsets array<long>, escape_offsets array<long>")
 
 
-def _pack_row(part: int, before: int, doc_ids: list, texts: list[bytes]) -> dict:
-    ids = np.frombuffer(b"".join(texts), dtype="<u4")
+def _pack_row(part: int, before: int, doc_ids: list, lengths: list[int], ids: np.ndarray) -> dict:
     blocks = [pack(ids[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)]
-    return {"part": part, "ids_before": before, "doc_ids": doc_ids, "lengths": [len(t) // 4 for t in texts],
+    return {"part": part, "ids_before": before, "doc_ids": doc_ids, "lengths": lengths,
             "words": b"".join(w.astype("<u8").tobytes() for w, _ in blocks),
             "escaped": b"".join(e.astype("<u8").tobytes() for _, e in blocks),
             "word_offsets": np.cumsum([0] + [len(w) for w, _ in blocks]).tolist(),
@@ -61,31 +59,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     text order). NULL texts count as empty. Other columns are not read."""
     spark = docs.sparkSession
     model = broadcast_file(spark, tokenizer)
-    end = np.array([end_id], dtype="<u4").tobytes()
     arrow_row = pa.schema([("part", pa.int32()), ("ids_before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                            ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("escaped", pa.binary()),
                            ("word_offsets", pa.list_(pa.int64())), ("escape_offsets", pa.list_(pa.int64()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, before, doc_ids, ready, held = library_memo(model.value), 0, [], [], 0
-
-        def flush():
-            row = _pack_row(part, before, doc_ids, ready)
-            return pa.RecordBatch.from_pylist([row], schema=arrow_row)
-
-        part = 0
+        encoder, before = library_encoder(model.value), 0
         for batch in batches:
-            part, row = batch.column(2)[0].as_py() if len(batch) else part, 0
+            row = 0
             for texts in slices(batch.column(1)):
-                for ids in memo.ids(pc.fill_null(texts, "").to_pylist()):
-                    doc_ids.append(batch.column(0)[row].as_py())
-                    ready.append(ids + end)
-                    held, row = held + len(ready[-1]) // 4, row + 1
-                    if held >= ROW_IDS:
-                        yield flush()
-                        before, doc_ids, ready, held = before + held, [], [], 0
-        if ready:
-            yield flush()
+                ids, counts = encoder.ids(pc.fill_null(texts, ""))
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+                doc_ids = batch.column(0).slice(row, len(texts)).to_pylist()
+                packed = _pack_row(batch.column(2)[0].as_py(), before, doc_ids, counts.tolist(), ids)
+                yield pa.RecordBatch.from_pylist([packed], schema=arrow_row)
+                row, before = row + len(texts), before + len(ids)
 
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

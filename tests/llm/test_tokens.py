@@ -8,17 +8,19 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_texts import documents, empty
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quire.llm.bpe import decode_ids, encode_documents, encode_texts
+from quire.llm.bpe import TrieEncoder, decode_ids, encode_documents, encode_texts
 from quire.llm.simple8b import pack, unpack
 from quire.llm.stored import stored
 from quire.llm.token_counts import ChunkedCounter, count_tokens
 from quire.llm.token_files import read_token_files, write_token_files
 from quire.llm.tokenizer_files import tokenizer_path
+from quire.llm.word_memo import LibraryEncoder
 
 BYTE_BPE, PIECES = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
 
@@ -79,6 +81,31 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path, library_ids):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_columns_are_encoded_like_whole_texts(library_ids):
+    """Words, white space of all kinds and special strings in any order."""
+    rnd = random.Random(7)
+    parts = [" ", " ", " ", "the", "river", "日本", "\u3000", "\xa0", "\n", "\x1c", "\t", "<", "<|endoftext|>", "'s", "12", "é", "."]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 40))) for _ in range(3000)]
+    encoder = LibraryEncoder(Path(BYTE_BPE).read_bytes(), words_per_call=7)
+    for column in (pa.array(texts), pa.array(texts).slice(11, 500), pa.array([], pa.string())):
+        ids, counts = encoder.ids(column)
+        want = [library_ids(t) for t in column.to_pylist()]
+        assert counts.tolist() == list(map(len, want)) and ids.tolist() == [i for w in want for i in w]
+
+
+def test_long_words_take_memory_by_their_length(library_ids):
+    import tracemalloc
+
+    encode, rnd = TrieEncoder(Path(BYTE_BPE).read_bytes()), random.Random(8)
+    word = "".join(rnd.choices("acgt", k=100_000))
+    assert encode([word[:3000]]) == [_raw(library_ids(word[:3000]))]
+    tracemalloc.start()
+    ids = encode([word])[0]
+    assert tracemalloc.get_traced_memory()[1] < 200 * len(word)
+    tracemalloc.stop()
+    assert encode.decode(ids) == word
+
+
 def test_trie_encoding_matches_the_library(spark, library_ids):
     docs = documents(spark)
     got = sorted(map(tuple, encode_documents(docs, BYTE_BPE).collect()), key=str)
