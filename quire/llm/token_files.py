@@ -30,6 +30,8 @@ from quire.session import fresh_dir
 from quire.tables import read_table
 
 BLOCK_IDS = 1 << 14
+# Text that is encoded at once: the more, the more words repeat.
+COLUMN_BYTES = 16 << 20
 _ROW = ("part int, ids_before long, doc_ids array<long>, lengths array<long>, words binary, escaped binary, "
         "word_offsets array<long>, escape_offsets array<long>")
 
@@ -67,7 +69,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         encoder, before = library_encoder(model.value), 0
         for batch in batches:
             row = 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), COLUMN_BYTES):
                 ids, counts = encoder.ids(pc.fill_null(texts, ""))
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 doc_ids = batch.column(0).slice(row, len(texts)).to_pylist()

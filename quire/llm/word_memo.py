@@ -116,12 +116,12 @@ class LibraryEncoder:
         other_ids, other_counts = self._encode(pieces.filter(pa.array(is_first)).to_pylist()
                                                + texts.filter(pa.array(~plain)).to_pylist())
         # Which entry of (words, first pieces, whole texts) stands at each place.
-        entry = np.empty(len(pieces), dtype=np.int64)
+        entry = np.empty(len(pieces), dtype=np.int32)
         entry[~is_first] = words.indices.to_numpy(zero_copy_only=False)
         entry[is_first] = len(word_counts) + np.arange(len(first))
         per_text = np.ones(len(texts), dtype=np.int64)
         per_text[plain] = np.diff(np.append(first, len(pieces)))
-        entries = np.empty(len(entry) + int((~plain).sum()), dtype=np.int64)
+        entries = np.empty(len(entry) + int((~plain).sum()), dtype=np.int32)
         whole = (np.cumsum(per_text) - 1)[~plain]
         rest = np.ones(len(entries), dtype=bool)
         rest[whole] = False
@@ -134,9 +134,11 @@ class LibraryEncoder:
 
 def take_runs(values: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """``values`` holds runs of ``counts`` values; the wanted runs in a row."""
+    kind = np.int32 if max(len(values), int(counts[wanted].sum())) < 1 << 31 else np.int64
     starts, sizes = np.cumsum(counts) - counts, counts[wanted]
-    shift = starts[wanted] - (np.cumsum(sizes) - sizes)
-    return values[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
+    place = np.repeat((starts[wanted] - (np.cumsum(sizes) - sizes)).astype(kind), sizes)
+    place += np.arange(len(place), dtype=kind)
+    return values[place]
 
 
 def reorder(values: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
