@@ -96,9 +96,9 @@ class Words:
         return np.bincount(self.row, minlength=self.texts)
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
+def words_of(texts: pa.Array, fold_case: bool = False, between: np.ndarray = _SPACE) -> Words:
     """All words of a slice; NULL texts have none. ``fold_case`` lower-cases
-    the letters A to Z first."""
+    the letters A to Z first. ``between`` flags the bytes that belong to no word."""
     texts = texts.fill_null("") if texts.null_count else texts
     offsets = offsets_of(texts)
     buffer = texts.buffers()[2]
@@ -106,7 +106,7 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if fold_case:
         data = _FOLD[data]
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
