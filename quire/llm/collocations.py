@@ -34,7 +34,7 @@ RANGE_BYTES = 256 << 20
 # Size of the bit map (16 MB), as a power of 2. More candidates than bits only
 # mean that more phrases are counted in vain.
 MAP_BITS = 27
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 
 _BREAK = np.zeros(256, dtype=bool)  # ends a piece of text; no phrase goes across
 _BREAK[list(b".,;:!?\n\v\f\r")] = True
