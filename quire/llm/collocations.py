@@ -30,7 +30,7 @@ THRESHOLD = 100
 TOP = 2000
 # Text for each range of hashes. A range's summary is held in one task and has one
 # counter for about 100 bytes of text at the usual threshold.
-RANGE_BYTES = 256 << 20
+RANGE_BYTES = 32 << 20
 # Size of the bit map (16 MB), as a power of 2. More candidates than bits only
 # mean that more phrases are counted in vain.
 MAP_BITS = 27
@@ -158,7 +158,7 @@ def frequent_map(texts: DataFrame, threshold: int, longest: int = LONGEST) -> np
             yield close()
 
     found = np.zeros((1 << ranges, 1 << (bits - 3)), dtype=np.uint8)
-    merged = (_summarise(texts, longest, ranges).repartition("range")
+    merged = (_summarise(texts, longest, ranges).repartition(1 << ranges, "range")
               .sortWithinPartitions("range", F.col("mass").isNull()).mapInArrow(merge, "range int, flags binary"))
     for row in merged.toLocalIterator():
         found[row["range"]] = np.frombuffer(row["flags"], dtype=np.uint8)
