@@ -58,13 +58,20 @@ def read_range(spark: SparkSession, target: str, schema, col: str, bounds: list[
     :func:`write_range_partitioned`. The time range is turned into a filter
     on the partition column, so only matching partition folders are listed
     and read."""
+    return in_range(spark.read.schema(schema).parquet(target), col, bounds, low, high, partition_col)
+
+
+def in_range(df: DataFrame, col: str, bounds: list[tuple[str, str]], low: str | None = None, high: str | None = None,
+             partition_col: str = "partition") -> DataFrame:
+    """Rows with ``low <= col < high`` of a table partitioned by range; other
+    partitions than those that the range touches are left out by name."""
     names = []
     lower = None
     for name, bound in bounds:
         if (high is None or lower is None or lower < high) and (low is None or bound > low):
             names.append(name)
         lower = bound
-    df = spark.read.schema(schema).parquet(target).where(F.col(partition_col).isin(names))
+    df = df.where(F.col(partition_col).isin(names))
     if low is not None:
         df = df.where(F.col(col) >= F.to_timestamp_ntz(F.lit(low)))
     if high is not None:

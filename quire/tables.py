@@ -35,7 +35,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -59,13 +59,26 @@ def _rename_new(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not publish {dst}; another job may have published at the same time")
 
 
-def _latest_pointer(spark: SparkSession, root: str) -> int:
+def latest_pointer(spark: SparkSession, root: str) -> int:
     """The highest pointer number under ``root``, 0 if there is none."""
     fs, hpath, _ = _fs(spark, f"{root}/{POINTER}-*")
     found = fs.globStatus(hpath)
     return max([int(f.getPath().getName().rpartition("-")[2]) for f in found or []], default=0)
 
 
+def add_pointer(spark: SparkSession, root: str, text: str) -> None:
+    """Publish ``text`` as the content of the next pointer under ``root``."""
+    tmp = f"{root}/.{POINTER}.{uuid.uuid4().hex[:8]}"
+    _write_text(spark, tmp, text)
+    _rename_new(spark, tmp, f"{root}/{POINTER}-{latest_pointer(spark, root) + 1:09d}")
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()]
+
+
 class VersionedTable:
     """A Parquet table at ``root`` replaced whole by publishing new versions."""
 
@@ -74,8 +87,8 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def current_version(self) -> str | None:
-        latest = _latest_pointer(self.spark, self.root)
-        return _read_text(self.spark, f"{self.root}/{POINTER}-{latest:09d}") if latest else None
+        latest = latest_pointer(self.spark, self.root)
+        return read_text(self.spark, f"{self.root}/{POINTER}-{latest:09d}") if latest else None
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -87,9 +100,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{version}")
-        tmp = f"{self.root}/.{POINTER}.{uuid.uuid4().hex[:8]}"
-        _write_text(self.spark, tmp, version)
-        _rename_new(self.spark, tmp, f"{self.root}/{POINTER}-{_latest_pointer(self.spark, self.root) + 1:09d}")
+        add_pointer(self.spark, self.root, version)
         return version
 
     def path(self) -> str:
