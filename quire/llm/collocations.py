@@ -158,7 +158,7 @@ def frequent_map(texts: DataFrame, threshold: int, longest: int = LONGEST) -> np
             yield close()
 
     found = np.zeros((1 << ranges, 1 << (bits - 3)), dtype=np.uint8)
-    merged = (_summarise(texts, longest, ranges).repartition(1 << ranges, "range")
+    merged = (_summarise(texts, longest, ranges).repartitionById(1 << ranges, "range")
               .sortWithinPartitions("range", F.col("mass").isNull()).mapInArrow(merge, "range int, flags binary"))
     for row in merged.toLocalIterator():
         found[row["range"]] = np.frombuffer(row["flags"], dtype=np.uint8)
