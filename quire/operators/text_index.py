@@ -8,6 +8,8 @@ partial aggregation before the shuffle on (term, id).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from pyspark.sql import functions as F
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
-def build_text_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Postings ``(term, id, tf)`` for every term occurring in a document."""
+def build_text_index(docs: DataFrame, id_col: str, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Postings ``(term, id, tf)`` for every term occurring in a document, with
+    the columns to ``keep``, which hold one value per document."""
     words = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"),
+        F.col(id_col).alias("id"), *keep,
         F.explode(F.regexp_extract_all(F.col(text_col), F.lit(TERM_PATTERN), 0)).alias("word"),
-    ).select("id", F.lower("word").alias("term"))
-    return words.groupBy("term", "id").agg(F.count(F.lit(1)).alias("tf"))
+    ).select("id", *keep, F.lower("word").alias("term"))
+    return words.groupBy("term", "id", *keep).agg(F.count(F.lit(1)).alias("tf"))
 
 
 def search_index(searches: DataFrame, index: DataFrame, search_col: str = "search_id",

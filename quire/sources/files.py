@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.session import checkpoint
+from quire.sources.delimited import raw_records
 
 # Commas outside double quotes separate fields.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -38,12 +39,8 @@ def manifest_lines(files: DataFrame, prefix: str, suffix: str = ".dat") -> DataF
     """Non-blank lines of the manifests under ``prefix``: ``(path, line_no,
     raw)``, with line numbers counted among all lines of the file."""
     manifests = files.where(F.col("path").startswith(prefix) & F.col("path").endswith(suffix))
-    lines = manifests.select(
-        "path",
-        F.posexplode(F.split(F.decode(F.col("content"), "UTF-8"), r"\r?\n")).alias("__pos", "raw"),
-    )
-    return lines.where(F.btrim(F.col("raw"), F.lit(" ")) != "").select(
-        "path", (F.col("__pos") + 1).cast("int").alias("line_no"), "raw")
+    # Damaged bytes show as U+FFFD, so the record is rejected for what they hide.
+    return raw_records(manifests).withColumn("raw", F.make_valid_utf8("raw"))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -69,6 +66,7 @@ def load_manifest_records(files: DataFrame, prefix: str) -> DataFrame:
 class LoadedFiles:
     rows: DataFrame
     rejects: DataFrame
+    judged: DataFrame
 
 
 def attach_files(records: DataFrame, files: DataFrame, root: str) -> DataFrame:
@@ -106,22 +104,35 @@ def load_text_files(records: DataFrame, files: DataFrame, root: str) -> DataFram
     return attach_files(records.where(F.col("ok")), files, root)
 
 
+def judge_records(records: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """``records`` with the path of the ``file`` they name and a ``status``: ``bad_id``,
+    ``missing``, ``bad_encoding``, ``repeated_id`` (an earlier record, by manifest path
+    and line, loads that id) or ``loaded``. File contents are only looked at where
+    they are read."""
+    readable = files.select(F.col("path").alias("file"), F.is_valid_utf8(F.col("content").cast("string")).alias("__valid"))
+    named = records.withColumn("file", F.concat(F.lit(root), F.col("file_name")))
+    found = named.join(readable, "file", "left").withColumn(
+        "status", F.when(~F.col("ok"), "bad_id").when(F.col("file").isNull(), "loaded").when(F.col("__valid").isNull(), "missing")
+        .when(~F.col("__valid"), "bad_encoding").otherwise("loaded"))
+    place = F.struct("path", "line_no")
+    first = found.where("status = 'loaded'").groupBy("id").agg(F.min(place).alias("__first"))
+    repeated = (F.col("status") == "loaded") & (place != F.col("__first"))
+    return found.join(first, "id", "left").select(
+        *records.columns, "file", F.when(repeated, "repeated_id").otherwise(F.col("status")).alias("status"))
+
+
+def loaded_texts(judged: DataFrame, files: DataFrame) -> DataFrame:
+    """``id, text`` of the loaded records; without a file name the text is NULL."""
+    loaded = judged.where("status = 'loaded'").select("id", "file")
+    texts = files.select(F.col("path").alias("file"), F.col("content").cast("string").alias("text")).join(
+        loaded.where("file IS NOT NULL"), "file").select("id", "text")
+    return texts.unionByName(loaded.where("file IS NULL").select("id", F.lit(None).cast("string").alias("text")))
+
+
 def load_documents(files: DataFrame, prefix: str, root: str) -> LoadedFiles:
     """Records of all manifests resolved to ``(id, text)`` rows and rejects
-    ``(path, line_no, raw, reason)``. A record is rejected for a missing or
-    non-numeric id, a missing file, content that is not valid UTF-8, or an
-    id already loaded by an earlier record (manifest path, then line)."""
-    records = checkpoint(load_manifest_records(files, prefix))
-    bad_id = records.where(~F.col("ok")).select("path", "line_no", "raw", F.lit("bad_id").alias("reason"))
-    attached = load_text_files(records, files, root)
-    failed = attached.where(F.col("status") != "loaded").select(
-        "path", "line_no", "raw",
-        F.when(F.col("status") == "missing", F.lit("missing_file")).otherwise(F.col("status")).alias("reason"))
-    good = attached.where(F.col("status") == "loaded")
-    first = good.groupBy("id").agg(F.min(F.struct("path", "line_no")).alias("__first"))
-    ranked = good.join(first, on="id", how="inner").withColumn(
-        "__is_first", (F.col("__first.path") == F.col("path")) & (F.col("__first.line_no") == F.col("line_no")))
-    dupes = ranked.where(~F.col("__is_first")).select("path", "line_no", "raw",
-                                                      F.lit("duplicate_id").alias("reason"))
-    rows = ranked.where(F.col("__is_first")).select("id", "text")
-    return LoadedFiles(rows=rows, rejects=bad_id.unionByName(failed).unionByName(dupes))
+    ``(path, line_no, raw, reason)``; :func:`judge_records` lists the reasons. Each
+    text is moved once, after all records are judged."""
+    judged = checkpoint(judge_records(load_manifest_records(files, prefix), files, root))
+    return LoadedFiles(rows=loaded_texts(judged, files), judged=judged, rejects=judged.where("status != 'loaded'").select(
+        "path", "line_no", "raw", F.col("status").alias("reason")))
