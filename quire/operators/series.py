@@ -35,6 +35,11 @@ def epoch_micros(value) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def utc_instant(time: Column) -> Column:
+    """A time without zone read as UTC, whatever the session's time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), time))
+
+
 def _ts_lit(us: int) -> Column:
     return F.timestamp_micros(F.lit(us))
 

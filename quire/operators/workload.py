@@ -154,17 +154,14 @@ def rows_to_samples(df: DataFrame, namespace: str, context: str, labels: list[st
 
 
 def rows_to_labelled_samples(df: DataFrame, namespace: str, context: str, labels: list[str],
-                             values: list[str]) -> DataFrame:
-    """As :func:`rows_to_samples` with labels in one map column, so results
-    with different label sets can be stacked into one sample table."""
-    pairs = []
-    for label in labels:
-        pairs += [F.lit(label), F.col(label).cast("string")]
-    label_map = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-    framed = df.select(label_map.alias("__labels"), *[F.col(v).cast("double") for v in values])
-    long = framed.unpivot(["__labels"], values, "__field", "__value")
+                             values: list[str], ts: Column) -> DataFrame:
+    """As :func:`rows_to_samples` with the time ``ts`` and an ascending list of labels
+    like ``inst_id=1`` (none for NULL), so that results with different labels can be
+    stacked and added to a sample history."""
+    texts = [F.concat(F.lit(f"{label}="), F.col(label).cast("string")) for label in labels]
+    listed = F.array_sort(F.array_compact(F.array(*texts))) if texts else F.array().cast("array<string>")
+    framed = df.select(listed.alias("__labels"), ts.alias("__ts"), *[F.col(v).cast("double") for v in values])
+    long = framed.unpivot(["__labels", "__ts"], values, "__field", "__value")
     return long.select(
         F.concat_ws("_", F.lit(namespace), F.lit(context), F.col("__field")).alias("name"),
-        F.col("__labels").alias("labels"),
-        F.col("__value").alias("value"),
-    )
+        F.col("__labels").alias("labels"), F.col("__ts").alias("ts"), F.col("__value").alias("value"))

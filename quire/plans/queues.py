@@ -7,10 +7,14 @@ grids step every 60 s, rates look back 3 minutes and instant values 5.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import series as T
+from quire.operators.keys import assign_sequence_ids
+from quire.session import checkpoint
 from quire.tables import read_table
 
 HISTORY_START = "2023-03-31 20:00:00"
@@ -340,14 +344,13 @@ QUEUE_TOTALS_SQL = _totals_sql(COUNTERS)
 QUEUE_DEPTH_AND_LATENCY_SQL = _totals_sql([DEPTH, LATENCY])
 
 
-def queue_overview(spark: SparkSession, base_dir: str, at: str = HISTORY_END) -> DataFrame:
+def overview_at(samples: DataFrame, at) -> DataFrame:
     """One row per queue at one instant: depth, latency, both rates, both
     totals and their ratio; a missing measure is NULL.
 
     Only samples of the last few minutes before ``at`` are read, and all
     measures are merged by one grouped pass over a tagged union, which is
     equivalent to a full outer join on the queue without one."""
-    samples = _samples(spark, base_dir)
     gauges = T.resample_series(T.select_series(samples, [DEPTH, LATENCY] + COUNTERS), at, at,
                                STEP_SECONDS, LOOKBACK_SECONDS)
     gauge_sums = T.sum_series(gauges, "value", ["metric", "queue_name"], "v")
@@ -369,6 +372,11 @@ def queue_overview(spark: SparkSession, base_dir: str, at: str = HISTORY_END) ->
     return merged.withColumn("ratio", ratio)
 
 
+def queue_overview(spark: SparkSession, base_dir: str, at: str = HISTORY_END) -> DataFrame:
+    """The overview of all queues at the end of the history."""
+    return overview_at(_samples(spark, base_dir), at)
+
+
 QUEUE_OVERVIEW_SQL = f"""
 WITH tot AS ({_totals_sql(COUNTERS + [DEPTH, LATENCY])}),
 rt AS ({THROUGHPUT_BY_QUEUE_SQL}),
@@ -394,29 +402,44 @@ FROM m GROUP BY queue_name
 def queue_dashboard_refresh(spark: SparkSession, base_dir: str, inst_id: str = "1",
                             queue_name: str = "ORDER_EVENTS_Q", subscriber: str = ".*",
                             start: str = PANEL_RANGE_START, end: str = HISTORY_END) -> DataFrame:
-    """Every panel of the queue dashboard for one selection over a range,
-    as one long table ``(panel, queue_name, t, value)``: single values at
-    the end of the range, per-queue totals, depth, latency and rates on the
-    grid, and the ratio of the rates."""
-    samples = T.select_series(_samples(spark, base_dir),
-                              matches={"inst_id": inst_id, "queue_name": queue_name,
-                                       "subscriber_name": subscriber})
-    end_ts = T.utc(end)
-    singles = T.last_not_null(T.select_series(_samples(spark, base_dir), [TOTAL_QUEUES, TOTAL_SUBSCRIBERS],
-                                              equals={"inst_id": inst_id}), start, end) \
-        .select(F.col("metric").alias("panel"), F.col("queue_name"), F.col("ts").alias("t"), "value")
-    grid = T.resample_series(T.select_series(samples, COUNTERS + [DEPTH, LATENCY]), start, end,
-                             STEP_SECONDS, LOOKBACK_SECONDS)
-    totals = T.sum_series(grid, "value", ["metric", "queue_name", "t"], "value") \
-        .withColumnRenamed("metric", "panel")
-    rates = T.counter_rate(T.select_series(samples, COUNTERS), start, end, STEP_SECONDS, RATE_RANGE_SECONDS)
-    per_queue = T.sum_series(rates, "rate", ["metric", "queue_name", "t"], "rate")
-    rate_rows = per_queue.select(F.concat(F.col("metric"), F.lit(":rate")).alias("panel"), "queue_name", "t",
-                                 F.col("rate").alias("value"))
-    ratio = T.ratio_by(per_queue, ["queue_name", "t"], "metric", DEQUEUED, ENQUEUED, "rate") \
-        .select(F.lit("dequeue_enqueue_ratio").alias("panel"), "queue_name", "t", F.col("ratio").alias("value"))
-    out = singles.unionByName(totals).unionByName(rate_rows).unionByName(ratio)
-    return out.where(F.col("t") <= F.lit(end_ts))
+    """Every panel of the queue dashboard over a time range, as one long table
+    ``panel, measure, instance, inst_id, queue_name, subscriber_name, t, value, status``.
+
+    The selections are patterns for whole label values, such as ``1|2``. The single
+    values at the top (status, queues, subscribers, messages) and the overall rates
+    cover the chosen instances, the overview table all queues of all instances, and
+    the lines below it each series of the chosen queues and subscribers."""
+    samples = _samples(spark, base_dir)
+    chosen = T.select_series(samples, matches={"inst_id": inst_id})
+    by_queue = {"queue_name": queue_name, "subscriber_name": subscriber}
+    labels = ["instance", "inst_id", "queue_name", "subscriber_name"]
+
+    def panel(name: str, rows: DataFrame, measure: str = "metric", t: str = "t", value: str = "value") -> DataFrame:
+        kept = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in labels]
+        status = F.col("status") if "status" in rows.columns else F.lit(None).cast("string").alias("status")
+        return rows.select(F.lit(name).alias("panel"), F.col(measure).alias("measure"), *kept, F.col(t).alias("t"),
+                           F.col(value).cast("double").alias("value"), status)
+
+    levels = T.last_not_null(T.select_series(chosen, [TOTAL_QUEUES, TOTAL_SUBSCRIBERS]), start, end)
+    grid = T.resample_series(T.select_series(chosen, COUNTERS + [DEPTH]), start, end, STEP_SECONDS, LOOKBACK_SECONDS)
+    rates = T.counter_rate(T.select_series(chosen, COUNTERS), start, end, STEP_SECONDS, RATE_RANGE_SECONDS)
+    totals = T.sum_series(grid.where(F.col("metric").isin(COUNTERS)), "value", ["metric", "t"], "value")
+    last = totals.groupBy("metric").agg(F.max(F.struct("t", "value")).alias("last")).select("metric", "last.*")
+    measures = ["depth", "latency", "enqueue_rate", "dequeue_rate", "enqueued", "dequeued", "ratio"]
+    overview = overview_at(samples, end).unpivot("queue_name", measures, "metric", "value").withColumn(
+        "t", F.timestamp_micros(F.lit(T.epoch_micros(end))))
+    lines = T.select_series(grid, matches=by_queue)
+    parts = [
+        panel("status", T.classify_values(levels.where(F.col("metric") == TOTAL_QUEUES)), t="ts"),
+        panel("queues and subscribers", levels, t="ts"),
+        panel("overall messages", last),
+        panel("overall rate", T.sum_series(rates, "rate", ["metric", "t"], "value")),
+        panel("overview", overview.where("value IS NOT NULL")),
+        panel("messages", lines.where(F.col("metric").isin(COUNTERS))),
+        panel("rate", T.select_series(rates, matches=by_queue), value="rate"),
+        panel("depth", lines.where(F.col("metric") == DEPTH)),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------------------- history shape
@@ -428,14 +451,11 @@ def hot_queue_share(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct("metric", "instance", "inst_id", "subscriber_name")).alias("n_series"),
     )
-    # The per-queue table holds one row per queue, so the unpartitioned
-    # windows below run over that small table only.
-    all_rows = Window.partitionBy()
-    ranked = Window.orderBy(F.col("n_rows").desc(), F.col("queue_name").asc())
-    return per_queue.select(
-        "queue_name", "n_rows",
-        (F.col("n_rows") / F.sum("n_rows").over(all_rows)).alias("share"),
-        "n_series", F.row_number().over(ranked).cast("int").alias("rank"))
+    per_queue = checkpoint(per_queue)
+    total = per_queue.agg(F.sum("n_rows")).first()[0]
+    ranked = assign_sequence_ids(per_queue, [F.col("n_rows").desc(), F.col("queue_name").asc()], "rank", max_value=None)
+    return ranked.select("queue_name", "n_rows", (F.col("n_rows") / F.lit(total)).alias("share"), "n_series",
+                         F.col("rank").cast("int").alias("rank"))
 
 
 HOT_QUEUE_SHARE_SQL = """
@@ -454,8 +474,10 @@ def approx_distinct_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate series and subscriber counts per metric (HyperLogLog,
     1% target error) with the exact row count."""
     rows = _samples(spark, base_dir)
+    # The sketch skips NULL, so labels are marked: a missing one then differs by its place.
+    labels = F.struct(*[F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(c) for c in T.LABELS])
     return rows.groupBy("metric").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(F.struct(*T.LABELS), 0.01).alias("series"),
+        F.approx_count_distinct(labels, 0.01).alias("series"),
         F.approx_count_distinct("subscriber_name", 0.01).alias("subscribers"),
     )

@@ -6,11 +6,14 @@ pass the values of the snapshot in the input tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import clean_text
 from quire.operators import workload as M
+from quire.operators.series import utc_instant
 from quire.sources.sinks import write_range_partitioned
 from quire.session import fresh_dir
 from quire.tables import read_table
@@ -165,44 +168,33 @@ FROM ({top})
 
 
 def export_workload_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All eleven metric definitions over one snapshot, as one table of
-    labelled samples ``(name, labels, value)``."""
-    stmts = _stmts(spark, base_dir)
-    segments = _segments(spark, base_dir)
-    settings = _settings(spark, base_dir)
-    ns = "db"
-    parts = [
-        M.rows_to_labelled_samples(M.latency_percentiles(stmts, SNAPSHOT_AS_OF, RECENT_WINDOW_SECONDS),
-                                   ns, "slow_queries", [], ["p95_time_usecs", "p99_time_usecs"]),
-        M.rows_to_labelled_samples(M.row_percentiles(stmts, SNAPSHOT_AS_OF, RECENT_WINDOW_SECONDS),
-                                   ns, "big_queries", [], ["p95_rows", "p99_rows"]),
-        M.rows_to_labelled_samples(M.top_segments(segments, "TABLE", "table_bytes", 100, CONNECTED_USER),
-                                   ns, "size_user_segments_top100", ["segment_name"], ["table_bytes"]),
-        M.rows_to_labelled_samples(M.top_segments(segments, "TABLE PARTITION", "table_partition_bytes", 100,
-                                                  CONNECTED_USER),
-                                   ns, "size_user_segments_top100", ["segment_name"], ["table_partition_bytes"]),
-        M.rows_to_labelled_samples(M.top_segments(segments, "CLUSTER", "cluster_bytes", 100, CONNECTED_USER),
-                                   ns, "size_user_segments_top100", ["segment_name"], ["cluster_bytes"]),
-        M.rows_to_labelled_samples(M.top_segments(segments, "TABLE", "table_bytes", 100, None),
-                                   ns, "size_dba_segments_top100", ["segment_name"], ["table_bytes"]),
-        M.rows_to_labelled_samples(M.top_segments(segments, "TABLE PARTITION", "table_partition_bytes", 100,
-                                                  None),
-                                   ns, "size_dba_segments_top100", ["segment_name"], ["table_partition_bytes"]),
-        M.rows_to_labelled_samples(M.select_parameters(settings, PARAMETER_NAMES).select("name", "value"),
-                                   ns, "db_system", ["name"], ["value"]),
-        M.rows_to_labelled_samples(M.platform_info(settings), ns, "db_platform", ["platform_name"], ["value"]),
-        M.rows_to_labelled_samples(
-            M.top_statements(stmts).select("sql_id", F.col("sql_text_short").alias("sql_text"),
-                                           F.col("elapsed_seconds").alias("elapsed")),
-            ns, "top_sql", ["sql_id", "sql_text"], ["elapsed"]),
-        M.rows_to_labelled_samples(M.select_ratios(read_table(spark, base_dir, "sysmetric"))
-                                   .select("cache_hit_type", "value"),
-                                   ns, "cache_hit_ratio", ["cache_hit_type"], ["value"]),
+    """All eleven metric definitions over one snapshot, as labelled samples
+    ``name, labels, ts, value``. No two share a name, labels and time, so they can be
+    added to a sample history. All have the snapshot's time but the hit ratios, which
+    have that of their interval."""
+    stmts, segments, settings = _stmts(spark, base_dir), _segments(spark, base_dir), _settings(spark, base_dir)
+    now = utc_instant(F.to_timestamp_ntz(F.lit(SNAPSHOT_AS_OF)))
+
+    def largest(kind: str, value: str, owner: str | None) -> tuple:
+        context = "size_user_segments_top100" if owner else "size_dba_segments_top100"
+        return M.top_segments(segments, kind, value, 100, owner), context, ["segment_name"], [value], now
+
+    results = [
+        (M.latency_percentiles(stmts, SNAPSHOT_AS_OF, RECENT_WINDOW_SECONDS), "slow_queries", [],
+         ["p95_time_usecs", "p99_time_usecs"], now),
+        (M.row_percentiles(stmts, SNAPSHOT_AS_OF, RECENT_WINDOW_SECONDS), "big_queries", [], ["p95_rows", "p99_rows"], now),
+        largest("TABLE", "table_bytes", CONNECTED_USER), largest("TABLE PARTITION", "table_partition_bytes", CONNECTED_USER),
+        largest("CLUSTER", "cluster_bytes", CONNECTED_USER), largest("TABLE", "table_bytes", None),
+        largest("TABLE PARTITION", "table_partition_bytes", None),
+        (M.select_parameters(settings, PARAMETER_NAMES), "db_system", ["inst_id", "name"], ["value"], now),
+        (M.platform_info(settings), "db_platform", ["platform_name"], ["value"], now),
+        (M.top_statements(stmts).withColumnsRenamed({"sql_text_short": "sql_text", "elapsed_seconds": "elapsed"}), "top_sql",
+         ["sql_id", "child_number", "sql_text"], ["elapsed"], now),
+        (M.select_ratios(read_table(spark, base_dir, "sysmetric")), "cache_hit_ratio", ["inst_id", "con_id", "cache_hit_type"],
+         ["value"], utc_instant(F.col("begin_time"))),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        M.rows_to_labelled_samples(rows, "db", context, labels, values, ts) for rows, context, labels, values, ts in results])
 
 
 def clean_statement_text(spark: SparkSession, base_dir: str) -> DataFrame:
