@@ -76,3 +76,7 @@ def text_statistics(texts: pa.Array) -> pa.Array:
     letters, and lines with a word."""
     found = [_statistics(part) for part in slices(texts)] or [np.zeros((0, len(STATISTICS)), dtype=np.int64)]
     return pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(found).T], names=list(STATISTICS))
+
+
+# Spark would otherwise run it once for a filter on the counts and again for their values.
+text_statistics = text_statistics.asNondeterministic()
