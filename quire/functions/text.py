@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,69 +20,71 @@ LITERAL_PARAGRAPH = r"(?s)(?:<p>|<P>(?!.*<p>))(.*?)(?:</p>|</P>(?!.*</p>))"
 LOWER_PARAGRAPH = r"(?s)<p>(.*?)</p>"
 
 
-# Same-length stand-ins for the upper-case tags that are in force (past the
-# last lower-case tag of their kind). Unicode noncharacters, so text almost
-# never holds them; text that does falls back to LITERAL_PARAGRAPH.
-OPEN_MARK = "\ufdd0P>"
-CLOSE_MARK = "\ufdd1/P>"
-MARKED_PARAGRAPH = f"(?s)(?:<p>|{OPEN_MARK})(.*?)(?:</p>|{CLOSE_MARK})"
+# Characters that can mark the upper-case tags in force (those past the last
+# lower-case tag of their kind): Unicode noncharacters. The first that a text does
+# not hold is used; a text that holds all of them falls back to LITERAL_PARAGRAPH.
+MARKS = [chr(c) for c in range(0xFDD0, 0xFDF0)]
 _BIG = 2_147_483_647
 
 
-def _has_upper_tag(text: Column) -> Column:
-    return (F.instr(text, "<P>") > 0) | (F.instr(text, "</P>") > 0)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _has_marks(text: Column) -> Column:
-    return (F.instr(text, "\ufdd0") > 0) | (F.instr(text, "\ufdd1") > 0)
+def _has_upper_tag(text: Column) -> Column:
+    return F.contains(text, F.lit("<P>")) | F.contains(text, F.lit("</P>"))
 
 
-def _last_start(text: Column, tag: str) -> Column:
+def _last_start(text: Column, tag: str | Column) -> Column:
     """1-based start of the last occurrence of ``tag`` (0 if none)."""
-    r = F.instr(F.reverse(text), tag[::-1])
-    return F.when(r > 0, F.length(text) - r - F.lit(len(tag) - 2)).otherwise(F.lit(0))
+    tag = F.lit(tag) if isinstance(tag, str) else tag
+    r = F.position(F.reverse(tag), F.reverse(text))
+    return F.when(r > 0, F.length(text) - r - F.length(tag) + 2).otherwise(F.lit(0))
 
 
-def _mark_after(text: Column, cut: Column, tag: str, mark: str) -> Column:
-    return F.concat(F.substring(text, F.lit(1), cut),
-                    F.replace(F.substring(text, cut + 1, F.lit(_BIG)), F.lit(tag), F.lit(mark)))
+def _mark_after(text: Column, lower: str, upper: str, mark: Column) -> Column:
+    """``text`` with the upper-case tags after the last lower-case one opened by
+    ``mark`` instead of ``<``; the length stays the same."""
+    return _let(_last_start(text, lower), lambda cut: F.concat(
+        F.substring(text, F.lit(1), cut),
+        F.replace(F.substring(text, cut + 1, F.lit(_BIG)), F.lit(upper), F.concat(mark, F.lit(upper[1:])))))
 
 
-def _marked(text: Column) -> Column:
-    """``text`` with every upper-case opener after the last ``<p>`` and every
-    upper-case closer after the last ``</p>`` replaced by a mark of the same
-    length. The lazy match over the marked text then finds exactly the
-    literal search's paragraphs in one linear pass, where the look-ahead
-    form rescans the rest of the text at each upper-case tag."""
-    opened = _mark_after(text, _last_start(text, "<p>"), "<P>", OPEN_MARK)
-    return _mark_after(opened, _last_start(text, "</p>"), "</P>", CLOSE_MARK)
+def _closed_part(text: Column, *closers: str | Column) -> Column:
+    """``text`` up to its last closing tag, each of four characters. Openers after it
+    match nothing, but each would have the rest of the text searched."""
+    last = [_last_start(text, closer) + 3 for closer in closers]
+    return F.substring(text, F.lit(1), F.greatest(*last) if len(last) > 1 else last[0])
 
 
-def _unmark(body: Column) -> Column:
-    return F.replace(F.replace(body, F.lit(OPEN_MARK), F.lit("<P>")), F.lit(CLOSE_MARK), F.lit("</P>"))
+def _literal_search(text: Column, search: Callable[[Column, Column], Column],
+                    finish: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``search`` (text, pattern) so that it finds the literal search's
+    paragraphs in one pass. The lazy match over marked text does so, where the
+    look-ahead form rescans the rest of the text at each upper-case tag."""
+    lower = search(_closed_part(text, "</p>"), F.lit(LOWER_PARAGRAPH))
 
+    def marked(mark: Column) -> Column:
+        pattern = F.concat(F.lit("(?s)(?:<p>|"), mark, F.lit("P>)(.*?)(?:</p>|"), mark, F.lit("/P>)"))
+        both = _let(_mark_after(text, "<p>", "<P>", mark), lambda opened: _mark_after(opened, "</p>", "</P>", mark))
+        found = _let(both, lambda t: search(_closed_part(t, "</p>", F.concat(mark, F.lit("/P>"))), pattern))
+        return F.when(mark.isNull(), search(text, F.lit(LITERAL_PARAGRAPH))).otherwise(finish(found, mark))
 
-def _closed_part(text: Column, *closers: str) -> Column:
-    """``text`` up to its last closing tag. Openers after it match nothing, but
-    each would have the rest of the text searched."""
-    last = [_last_start(text, closer) + len(closer) - 1 for closer in closers]
-    end = F.greatest(*last) if len(last) > 1 else last[0]
-    return F.substring(text, F.lit(1), end)
+    others = F.get(F.filter(F.array(*map(F.lit, MARKS[1:])), lambda mark: F.position(mark, text) == 0), F.lit(0))
+    free = F.when(~F.contains(text, F.lit(MARKS[0])), F.lit(MARKS[0])).otherwise(others)
+    return F.when(_has_upper_tag(text), _let(free, marked)).otherwise(lower)
 
 
 def literal_bodies(text: Column) -> Column:
     """Array of paragraph bodies found by the literal tag search."""
-    return (F.when(~_has_upper_tag(text), F.regexp_extract_all(_closed_part(text, "</p>"), F.lit(LOWER_PARAGRAPH), 1))
-            .when(_has_marks(text), F.regexp_extract_all(text, F.lit(LITERAL_PARAGRAPH), 1))
-            .otherwise(F.transform(F.regexp_extract_all(
-                _closed_part(_marked(text), "</p>", CLOSE_MARK), F.lit(MARKED_PARAGRAPH), 1), _unmark)))
+    return _literal_search(text, lambda t, pattern: F.regexp_extract_all(t, pattern, F.lit(1)),
+                           lambda bodies, mark: F.transform(bodies, lambda body: F.replace(body, mark, F.lit("<"))))
 
 
 def literal_count(text: Column) -> Column:
     """Number of paragraphs the literal tag search finds."""
-    return (F.when(~_has_upper_tag(text), F.regexp_count(_closed_part(text, "</p>"), F.lit(LOWER_PARAGRAPH)))
-            .when(_has_marks(text), F.regexp_count(text, F.lit(LITERAL_PARAGRAPH)))
-            .otherwise(F.regexp_count(_closed_part(_marked(text), "</p>", CLOSE_MARK), F.lit(MARKED_PARAGRAPH))))
+    return _literal_search(text, F.regexp_count, lambda n, _: n)
 
 
 def regex_bodies(text: Column) -> Column:

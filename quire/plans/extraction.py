@@ -67,15 +67,13 @@ def headers_with_stats(headers: DataFrame, count_expr, max_chars: int = MAX_CHAR
 def run_literal_extraction(headers: DataFrame, fragment_table: VersionedTable,
                            header_table: VersionedTable, max_chars: int = MAX_CHARS) -> ExtractionResult:
     """The enabled extraction method: literal tag search, numbered fragments,
-    header totals. A first pass counts each document's paragraphs (one small
-    row per document) to place its ids; the second extracts the bodies. The
-    header counts come from the same search in a projection, so neither the
-    texts nor the fragments are shuffled or sorted."""
-    counts = checkpoint(headers.where(processable(F.col("text"), max_chars)).select(
-        F.col("id").alias("header_id"), T.literal_count(F.col("text")).cast("long").alias("n")))
-    frags = number_by_counts(extract_fragments_literal(headers, max_chars=max_chars), counts)
-    fragment_table.publish(frags)
+    header totals. The header table is written first, as its counts place each
+    document's ids; a second search extracts the bodies. Neither the texts nor the
+    fragments are shuffled or sorted."""
     header_table.publish(headers_with_stats(headers.select(*HEADER_COLUMNS), T.literal_count, max_chars))
+    counts = header_table.read().where(processable(F.col("text"), max_chars)).select(
+        F.col("id").alias("header_id"), F.col("fragment_count").alias("n"))
+    fragment_table.publish(number_by_counts(extract_fragments_literal(headers, max_chars=max_chars), counts))
     return ExtractionResult(fragment_table.read(), header_table.read())
 
 

@@ -35,7 +35,8 @@ def test_literal_search_matches_scan(spark):
     pieces = ["<p>", "<P>", "</p>", "</P>", "a", "bb", "\n", "\r\n", '<p class="x">', "é", "語", "<b>", " ",
               "<img src=x>", "﷐", "P>"]
     rows = [(i, "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 30)))) for i in range(4000)]
-    rows += [(5000, None), (5001, ""), (5002, "<P>" * 50 + "x" + "</P>" * 50)]
+    rows += [(5000, None), (5001, ""), (5002, "<P>" * 50 + "x" + "</P>" * 50),
+             (5003, "".join(T.MARKS) + "<P>a</P><p>b</P>"), (5004, T.MARKS[0] + "<P>" * 100_000 + "x</P>")]
     df = spark.createDataFrame(rows, "id long, text string")
     got = {r["id"]: (r["b"], r["n"]) for r in
            df.select("id", T.literal_bodies(F.col("text")).alias("b"),
