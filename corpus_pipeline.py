@@ -1,7 +1,9 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame. Its result is
-written before the next stage reads it, so a stage can be rerun on its own.
+written before the next stage reads it, so a stage can be rerun on its own. All
+stages take any columns beside ``doc_id, text, lang, source``, an empty table, and
+NULL or repeated ids; a NULL language or source is a group of its own.
 """
 
 from __future__ import annotations
@@ -19,27 +21,32 @@ from quire.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that are too short, repetitive or unlike their source."""
+    """Reject documents that are too short, repetitive or unlike their source. NULL
+    and empty texts are too short; texts of any length are read whole."""
     return keep_good_documents(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of equal texts."""
+    """Keep one of each group of equal texts, a row with the largest id."""
     return drop_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near copies."""
+    """Keep one of each group of near copies, a row with the smallest id. Documents
+    without words have no copies."""
     return drop_near_duplicates(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that sources come near their target weights."""
+    """Repeat or leave out whole documents so that sources come near their target
+    weights. ``position`` is the place in the training sequence and replaces a column
+    of that name."""
     return mixed_documents(docs, position_col="position", whole=True)
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the training sequence; ``position`` gives its order."""
+    """Token ids of the training sequence, one row for each time that a document is
+    trained on; ``position`` gives the order."""
     return encode_documents(docs, tokenizer_path("byte_bpe_50k.json"), keep=["position"], with_ids=True)
 
 

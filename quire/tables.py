@@ -73,6 +73,12 @@ def add_pointer(spark: SparkSession, root: str, text: str) -> None:
     _rename_new(spark, tmp, f"{root}/{POINTER}-{latest_pointer(spark, root) + 1:09d}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in the same run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``."""
     fs, hpath, _ = _fs(spark, path)
