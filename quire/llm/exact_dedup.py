@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.stored import every, numbered, stored
+from quire.llm.stored import stored
 from quire.tables import read_table
 
 SALTS = 32
@@ -67,16 +67,15 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents whose text occurs once, and of each group of equal texts
     one row with the largest id. All columns stay."""
-    placed, row = numbered(docs)
     content = fold_case(F.col(text_col))
-    copies = stored(
-        placed.select(F.col(row).alias("row"), F.col(id_col).alias("id"), sha256_hex(content).alias("digest"),
-                      F.xxhash64(content).alias("check"))
-        .join(copy_groups(placed, id_col, text_col), ["digest", "check"]))
-    stays = copies.where(F.col("id").eqNullSafe(F.col("keep_id"))).groupBy("digest", "check").agg(
-        F.min("row").alias("row"))
-    dropped = copies.join(stays, "row", "left_anti").select(F.col("row").alias(row))
-    return placed.join(dropped, row, "left_anti").select(*every(docs))
+    groups = stored(copy_groups(docs, id_col, text_col))
+    marked = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), sha256_hex(content).alias("digest"),
+                         F.xxhash64(content).alias("check")).join(groups, ["digest", "check"], "left")
+    alone = F.col("group_size").isNull()
+    # Several rows may have the id that stays, so one of them is taken.
+    stays = marked.where(alone | F.col("id").eqNullSafe(F.col("keep_id")))
+    return stays.where(alone).select("document.*").unionByName(
+        stays.where(~alone).dropDuplicates(["digest", "check"]).select("document.*"))
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.components import connected_components
-from quire.llm.stored import every, numbered, stored
+from quire.llm.stored import every, numbered, stored, stored_alone
 from quire.llm.text_arrays import mix, shingle_sets, slices, words_of
 from quire.tables import read_table
 
@@ -275,8 +275,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     its whole word sequence as its one shingle. NULL texts and texts without
     words have none and link with nothing. Other columns are not read.
     """
-    placed, row = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
-    return NgramJoin(size, percent).run(placed, row).drop("row", "component")
+    def find() -> DataFrame:
+        placed, row = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
+        return NgramJoin(size, percent).run(placed, row).drop("row", "component")
+
+    return stored_alone(find)
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -284,7 +287,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     """One document of each component, the first with its smallest id, and all
     that link with nothing. All columns stay."""
     placed, row = numbered(docs)
-    found = stored(NgramJoin(size, percent).run(placed, row, id_col, text_col))
+    found = stored_alone(lambda: NgramJoin(size, percent).run(placed, row, id_col, text_col))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     stays = found.where("n_shingles > 0").groupBy("component").agg(first.alias("first")).select("first.row")
     dropped = found.where("n_shingles > 0").join(stays, "row", "left_anti").select(F.col("row").alias(row))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.session import fresh_dir
+from quire.tables import remove_folder
+
+# Folders of the tables stored on the way to the results that are being computed.
+_passing: list[list[str]] = []
 
 
 def stored(df: DataFrame, name: str = "step") -> DataFrame:
@@ -16,10 +22,25 @@ def stored(df: DataFrame, name: str = "step") -> DataFrame:
     only the columns that a later step uses are read.
     """
     path = fresh_dir(df.sparkSession, name)
+    if _passing:
+        _passing[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(compute: Callable[[], DataFrame], name: str = "result") -> DataFrame:
+    """Store the result of ``compute`` and remove the tables that it stored on the way."""
+    _passing.append([])
+    try:
+        result = compute()
+    finally:
+        made = _passing.pop()
+    kept = stored(result, name)
+    for path in made:
+        remove_folder(kept.sparkSession, path)
+    return kept
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     while name.lower() in map(str.lower, df.columns):
