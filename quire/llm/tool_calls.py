@@ -7,6 +7,7 @@ are ordered so that each comes after those whose results it uses.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from json import dumps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ def canonical(json: Column) -> Column:
 def schema_errors(name: Column, arguments: Column, schemas: Mapping[str, Mapping]) -> Column:
     """What is wrong with the arguments of a call (``array<string>``).
 
-    Each schema has ``properties`` (name to ``{"type": ...}``) and ``required``
-    names. References to other calls' results pass for any type.
+    Each schema has ``properties`` (name to a ``type``, an ``enum`` of values, both or
+    neither) and ``required`` names. References to other calls' results pass for any type.
     """
     value = F.try_parse_json(arguments)
     errors = F.array(F.lit("unknown tool"))
@@ -37,8 +38,12 @@ def schema_errors(name: Column, arguments: Column, schemas: Mapping[str, Mapping
         for key, rule in schema["properties"].items():
             found = F.schema_of_variant(F.try_variant_get(value, f"$['{key}']", "variant"))
             text = F.try_variant_get(value, f"$['{key}']", "string")
-            wrong = found.isNotNull() & ~found.rlike(TYPES[rule["type"]]) & ~F.coalesce(text.startswith("$"), F.lit(False))
-            checks.append(F.when(wrong, F.lit(f"{key} is not of type {rule['type']}")))
+            given = found.isNotNull() & ~F.coalesce(text.startswith("$"), F.lit(False))
+            if "type" in rule:
+                checks.append(F.when(given & ~found.rlike(TYPES[rule["type"]]), F.lit(f"{key} is not of type {rule['type']}")))
+            if "enum" in rule:
+                allowed = [v if isinstance(v, str) else dumps(v) for v in rule["enum"]]
+                checks.append(F.when(given & ~F.coalesce(text.isin(allowed), F.lit(False)), F.lit(f"{key} is not an allowed value")))
             if key in schema.get("required", ()):
                 checks.append(F.when(found.isNull(), F.lit(f"{key} is missing")))
         unknown = F.transform(F.array_except(F.json_object_keys(arguments), F.array(*map(F.lit, schema["properties"]))),

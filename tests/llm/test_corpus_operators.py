@@ -212,3 +212,13 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert sorted(found[2, "a"]["errors"]) == ["x is missing", "y is not of type integer", "z is unknown"]
     assert [found[2, i]["errors"][0] for i in "bcq"] == ["arguments are no JSON object", "unknown tool", "result without a call"]
     assert link_tool_calls(messages.limit(0), schemas).count() == 0
+
+
+def test_schemas_without_types(spark):
+    """Made-up calls with an enumeration and a property of any kind."""
+    schemas = {"f": {"properties": {"unit": {"enum": ["km", 5]}, "any": {}}}}
+    calls = [("a", "f", '{"unit": "km", "any": [1]}'), ("b", "f", '{"unit": 5}'), ("c", "f", '{"unit": "mile"}')]
+    messages = spark.createDataFrame([(1, 1, None, calls, None)], "conv_id long, turn long, text string, "
+                                     "calls array<struct<id string, name string, arguments string>>, call_id string")
+    found = {r["id"]: r["errors"] for r in link_tool_calls(messages, schemas).collect()}
+    assert found == {"a": [], "b": [], "c": ["unit is not an allowed value"]}
