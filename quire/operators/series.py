@@ -12,14 +12,17 @@ very large series over many tasks, one group per grid time.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import counters as K
+from quire.session import checkpoint
 
 LABELS = ["instance", "inst_id", "queue_name", "subscriber_name", "diskgroup", "wait_class"]
 SERIES = ["metric"] + LABELS
+DAY = 86_400
 
 
 def utc(value) -> dt.datetime:
@@ -238,3 +241,42 @@ def label_values(samples: DataFrame, metric: str, label: str, equals: dict[str,
     sorted ascending."""
     rows = select_series(samples, metric, equals)
     return rows.where(F.col(label).isNotNull()).select(label).distinct().orderBy(label)
+
+
+def downsample(samples: DataFrame, resolutions: list[int], counters: list[str], labels: list[str] = SERIES) -> DataFrame:
+    """Each series' samples reduced to one row per window of every resolution:
+    ``labels, resolution, t, samples, lowest, highest, total, last, increase``.
+
+    Resolutions are seconds in ascending order, each a divisor of the next and of a day;
+    windows start at whole multiples in UTC. NULL values are left out, and of samples at
+    one time the largest counts. ``increase`` is the growth since the series' previous
+    sample, also from an earlier window, where a fall counts as a restart from 0; it is
+    NULL for all metrics but ``counters``.
+
+    The order of samples is followed within single days. A day's last sample is copied
+    to the next day that has any, so a series of any length spreads over many tasks.
+    Coarse windows are made from the finer ones.
+    """
+    if any(b % a for a, b in zip(resolutions, [*resolutions[1:], DAY])):
+        raise ValueError("each resolution must divide the next one and a day")
+    day = F.floor(F.unix_seconds("ts") / DAY)
+    counted = F.col("metric").isin(counters)
+    valued = samples.where("value IS NOT NULL").withColumn("__day", day)
+    rows = valued.groupBy(*labels, "ts", "__day").agg(F.max("value").alias("value"))
+    ends = valued.where(counted).groupBy(*labels, "__day").agg(F.max(F.struct("ts", "value")).alias("__last"))
+    carried = ends.withColumn("__next", F.lead("__day").over(Window.partitionBy(*labels).orderBy("__day"))) \
+        .where("__next IS NOT NULL").select(*labels, "__last.ts", "__last.value", F.col("__next").alias("__day"))
+    before = F.lag("value").over(Window.partitionBy(*labels, "__day").orderBy("ts"))
+    grown = F.when(before.isNull(), 0.0).when(F.col("value") < before, F.col("value")).otherwise(F.col("value") - before)
+    level = rows.unionByName(carried).withColumn("increase", F.when(counted, grown)).where(F.col("__day") == day).select(
+        *labels, F.unix_seconds("ts").alias("__s"), F.lit(1).cast("long").alias("samples"), F.col("value").alias("lowest"),
+        F.col("value").alias("highest"), F.col("value").alias("total"), F.struct("ts", "value").alias("__last"), "increase")
+    levels = []
+    for resolution in resolutions:
+        start = F.floor(F.col("__s") / resolution) * resolution
+        level = checkpoint(level.groupBy(*labels, start.alias("__s")).agg(
+            F.sum("samples").alias("samples"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"),
+            F.sum("total").alias("total"), F.max("__last").alias("__last"), F.sum("increase").alias("increase")))
+        levels.append(level.select(*labels, F.lit(resolution).alias("resolution"), F.timestamp_seconds("__s").alias("t"), "samples",
+                                   "lowest", "highest", "total", F.col("__last.value").alias("last"), "increase"))
+    return reduce(DataFrame.unionByName, levels)

@@ -16,6 +16,7 @@ from quire.operators import constraints as C
 from quire.operators import paragraphs as P
 from quire.operators import reconcile as V
 from quire.operators.keys import assign_sequence_ids as _assign_ids
+from quire.operators.revisions import paragraph_changes
 from quire.operators.text_index import build_text_index, search_index, sync_text_index
 from quire.plans import extraction as E
 from quire.session import fresh_dir
@@ -237,6 +238,12 @@ SELECT 'ADD3_only' AS side, * FROM (SELECT * FROM r EXCEPT SELECT * FROM l)
 """
 
 
+def document_revision_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many paragraphs of each document were kept, removed and added since its
+    stored extraction."""
+    return paragraph_changes(_headers(spark, base_dir), _details(spark, base_dir))
+
+
 def fragment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored fragment rows per method and document."""
     return V.fragment_counts(_details(spark, base_dir))

@@ -14,6 +14,7 @@ from quire.store import Change, TableStore, touched_partitions
 from quire.tables import read_table
 
 LAST_SERIES = "last_series_id"
+COUNTERS = ["teq_enqueued_msgs", "teq_dequeued_msgs", "wait_class_total_waits"]
 
 
 def label_list(columns: list[str]) -> Column:
@@ -69,3 +70,28 @@ def build_metric_history(spark: SparkSession, base_dir: str) -> DataFrame:
     spans = tables.read("history").groupBy("series_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("samples"))
     return tables.read("series").join(spans, "series_id").select("series_id", "name", "labels", "first_ts", "last_ts", "samples")
+
+
+def downsample_sample_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-minute and hourly values of every queue series. The table is partitioned by
+    resolution, so that the finer values can be given up earlier."""
+    store = TableStore(spark, fresh_dir(spark, "sample-rollups"))
+    values = T.downsample(read_table(spark, base_dir, "queue_samples"), [300, 3600], COUNTERS)
+    return store.publish({"rollups": Change(values, "resolution")}).read("rollups").select(*values.columns)
+
+
+DOWNSAMPLE_SAMPLE_HISTORY_SQL = """
+WITH s AS (
+  SELECT metric, instance, inst_id, queue_name, subscriber_name, diskgroup, wait_class, ts, max(value) AS value
+  FROM queue_samples WHERE value IS NOT NULL GROUP BY ALL),
+d AS (
+  SELECT *, lag(value) OVER (PARTITION BY metric, instance, inst_id, queue_name, subscriber_name, diskgroup, wait_class
+                             ORDER BY ts) AS earlier FROM s),
+r AS (SELECT *, unnest([300, 3600]) AS resolution FROM d)
+SELECT metric, instance, inst_id, queue_name, subscriber_name, diskgroup, wait_class, resolution,
+       make_timestamptz((epoch_us(ts) // 1000000 // resolution) * resolution * 1000000) AS t,
+       count(*) AS samples, min(value) AS lowest, max(value) AS highest, sum(value) AS total, arg_max(value, ts) AS last,
+       sum(CASE WHEN metric NOT IN ('teq_enqueued_msgs', 'teq_dequeued_msgs', 'wait_class_total_waits') THEN NULL
+                WHEN earlier IS NULL THEN 0 WHEN value < earlier THEN value ELSE value - earlier END) AS increase
+FROM r GROUP BY ALL
+"""

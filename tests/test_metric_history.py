@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators.series import LABELS, SERIES
+from quire.operators.series import LABELS, SERIES, downsample
 from quire.plans import history, queues, streams, workload
 from quire.store import TableStore
 from quire.streaming.overview import refresh_overview
@@ -119,3 +119,19 @@ def test_a_repeated_batch_changes_nothing(spark, small_dir, tmp_path):
     before = store.snapshot().tables
     refresh_overview(store, samples, 0)
     assert store.snapshot().tables == before
+
+
+def test_downsampled_counters_grow_across_days_and_restarts(spark):
+    """A counter with a gap of two days, a restart and a repeated time; a level; a series without values."""
+    day = 86_400
+    points = [("c", day - 20, 5.0), ("c", day - 10, 9.0), ("c", 3 * day, 12.0), ("c", 3 * day + 299, 4.0), ("c", 3 * day + 299, 3.0),
+              ("c", 3 * day + 300, 4.5), ("g", 10, 2.0), ("g", 20, None), ("n", 10, None)]
+    samples = spark.createDataFrame(points[::-1], "metric string, s long, value double").select(
+        "metric", F.timestamp_seconds("s").alias("ts"), "value")
+    got = {(r["metric"], r["resolution"], r["s"]): tuple(r)[3:9] for r in downsample(samples, [300, 3600], ["c"], ["metric"]).withColumn(
+        "s", F.unix_seconds("t")).collect()}
+    assert got == {
+        ("c", 300, day - 300): (2, 5.0, 9.0, 14.0, 9.0, 4.0), ("c", 3600, day - 3600): (2, 5.0, 9.0, 14.0, 9.0, 4.0),
+        ("c", 300, 3 * day): (2, 4.0, 12.0, 16.0, 4.0, 7.0), ("c", 300, 3 * day + 300): (1, 4.5, 4.5, 4.5, 4.5, 0.5),
+        ("c", 3600, 3 * day): (3, 4.0, 12.0, 20.5, 4.5, 7.5),
+        ("g", 300, 0): (1, 2.0, 2.0, 2.0, 2.0, None), ("g", 3600, 0): (1, 2.0, 2.0, 2.0, 2.0, None)}
