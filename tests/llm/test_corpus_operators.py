@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import cycle
 
 import numpy as np
@@ -18,7 +20,7 @@ from quire.llm.licenses import full_texts, scan_licenses
 from quire.llm.mixing import mix_sources, mixed_documents
 from quire.llm.ngram_join import drop_near_duplicates
 from quire.llm.quality import fit_groups, judge_documents, keep_good_documents
-from quire.llm.tool_calls import link_tool_calls
+from quire.llm.tool_calls import link_tool_calls, plain_numbers
 from quire.session import fresh_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -222,3 +224,42 @@ def test_schemas_without_types(spark):
                                      "calls array<struct<id string, name string, arguments string>>, call_id string")
     found = {r["id"]: r["errors"] for r in link_tool_calls(messages, schemas).collect()}
     assert found == {"a": [], "b": [], "c": ["unit is not an allowed value"]}
+
+
+def test_equal_numbers_are_written_alike(spark):
+    """Numbers outside texts, compared as decimals; broken JSON stays broken."""
+    groups = [["100", "1e2", "100.0", "1E+2", "1000e-1"], ["0", "-0", "0.00", "0e5", "-0.0"], ["-1.5", "-15e-1", "-1.50"],
+              ["0.001", "1e-3", "0.0010"], ["1e300", "10e299", "1.0e300"], ["1.2e-40", "12e-41"], ["9007199254740993", "9007199254740993.0"]]
+    rows = [(g, '{"a":[' + n + ',"1e2 \\" 1.0"]}') for g, ns in enumerate(groups) for n in ns] + [(-1, "01.0"), (-2, '{"a": 1.0.0'), (-3, None)]
+    found = defaultdict(set)
+    for r in spark.createDataFrame(rows, "g int, json string").select("g", plain_numbers(F.col("json")).alias("json")).collect():
+        found[r["g"]].add(r["json"])
+    assert all(len(found[g]) == 1 for g in range(len(groups)))
+    for g, ns in enumerate(groups):
+        number, text = json.loads(found[g].pop(), parse_float=Decimal, parse_int=Decimal)["a"]
+        assert number == Decimal(ns[0]) and text == '1e2 " 1.0'
+    assert found[-3] == {None} and all(spark.createDataFrame([(x,)], "x string").select(
+        F.try_parse_json("x").isNull()).first()[0] for g in (-1, -2) for x in found[g])
+
+
+def test_whole_chats_stay_in_order(spark):
+    """Made-up turns: plain messages, a call that needs a later one, repeated ids and results."""
+    schemas = {"f": {"properties": {"x": {"type": "integer"}}}}
+    turns = [(1, 0, "system", "Be brief.", None, None), (1, 1, "user", "Hi", None, None),
+             (1, 2, "assistant", "Wait.", [("a", "f", '{"x": "$b"}'), ("c", "f", '{"x": "$5"}')], None),
+             (1, 3, "assistant", None, [("b", "f", '{"x": 1e2}'), ("a", "f", "oops"), (None, "f", "{}")], None),
+             (1, 4, "tool", "7", None, "b"), (1, 5, "tool", "8", None, "b"), (1, 6, "user", None, None, None), (None, 1, "user", "?", None, "a")]
+    messages = spark.createDataFrame(turns[::-1], "conv_id long, turn long, role string, text string, "
+                                     "calls array<struct<id string, name string, arguments string>>, call_id string")
+    rows = [(r["place"], r["id"], r["level"], r["errors"], json.loads(r["json"])) for r in link_tool_calls(messages, schemas).collect()]
+    call = {"name": "f"}
+    assert rows == [
+        (1, "a", None, ["result without a call"], {"id": "a", "result": "?"}),
+        (0, None, None, [], {"role": "system", "text": "Be brief."}), (1, None, None, [], {"role": "user", "text": "Hi"}),
+        (2, None, None, [], {"role": "assistant", "text": "Wait."}),
+        (2, "c", 0, ["x is not of type integer"], call | {"id": "c", "arguments": {"x": "$5"}}),
+        (3, None, None, ["call without an id"], call | {"arguments": {}}),
+        (3, "a", None, ["arguments are no JSON object", "repeated id"], call | {"id": "a", "arguments": "oops"}),
+        (3, "b", 0, [], call | {"id": "b", "arguments": {"x": 100}, "result": "7"}),
+        (3, "a", 1, [], call | {"id": "a", "arguments": {"x": "$b"}}),
+        (5, "b", None, ["repeated result"], {"id": "b", "result": "8"}), (6, None, None, [], {"role": "user"})]
