@@ -4,7 +4,9 @@
 planned into partitions by size. A record's header is parsed first: records that
 don't pass the filters on the header columns are skipped, and so are all payloads
 with ``option("payload", "skip")``; the reader then moves on to the next header
-without reading or decoding them. Files may be compressed record by record (.gz).
+without reading or decoding them. Files may be compressed record by record (.gz). The
+writer notes each record's compressed length, as the format provides for, so that the
+reader can pass over compressed payloads too.
 
 Writing adds one or more files per task. A file counts only after the whole job has
 succeeded, when its name is added to a list beside the files; what lost or repeated
@@ -13,10 +15,11 @@ tasks leave behind is never read. Folders without such lists are read whole.
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -38,6 +41,10 @@ FILE_BYTES = 256 << 20
 PARTITION_BYTES = 32 << 20
 BATCH_BYTES = 8 << 20
 _COMMITTED = "_committed-"
+# Bytes after a record's content: two line ends.
+CLOSING = 4
+# Name and size of the gzip field for a member's compressed and plain length.
+SKIP_FIELD = b"sl\x08\x00"
 _HTTP_LENGTH = re.compile(rb"(?i)\r\ncontent-length:[ \t]*([0-9]+)")
 
 
@@ -49,6 +56,62 @@ def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
 
 # ------------------------------------------------------------------ reading
 
+class RecordStream(io.RawIOBase):
+    """The plain content of a file of gzip members. Moving forward skips members, and
+    the rest of the present one, without inflating them if they state their lengths."""
+
+    def __init__(self, file):
+        self.source, self.position = io.BufferedReader(file, 1 << 18), 0
+        self.inflater, self.waiting, self.ends = None, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.position
+
+    def _next_member(self) -> bool:
+        start, self.waiting = self.source.tell(), self.source.read(24)
+        if not self.waiting.strip(b"\0"):
+            return False
+        self.inflater, self.ends = zlib.decompressobj(31), None
+        if len(self.waiting) == 24 and self.waiting[3] & 4 and self.waiting[12:16] == SKIP_FIELD:
+            packed, plain = struct.unpack("<II", self.waiting[16:])
+            self.ends = start + packed, self.position + plain
+        return True
+
+    def readinto(self, buffer) -> int:
+        while self.inflater or self._next_member():
+            given = self.waiting or self.source.read(1 << 16)
+            data = self.inflater.decompress(given, len(buffer))
+            self.waiting = self.inflater.unconsumed_tail
+            if self.inflater.eof:
+                self.source.seek(-len(self.inflater.unused_data), io.SEEK_CUR)
+                self.inflater = None
+            elif not data and not given:
+                raise EOFError("a compressed record is cut off")
+            if data:
+                buffer[:len(data)] = data
+                self.position += len(data)
+                return len(data)
+        return 0
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        target = offset + (self.position if whence == io.SEEK_CUR else 0)
+        if whence == io.SEEK_END or target < self.position:
+            raise io.UnsupportedOperation("only forward")
+        while self.position < target and (self.inflater or self._next_member()):
+            if self.ends and self.ends[1] <= target:
+                self.source.seek(self.ends[0])
+                self.position, self.inflater = self.ends[1], None
+            elif not self.readinto(bytearray(min(target - self.position, 1 << 16))):
+                break
+        return self.position
+
+
 @dataclass
 class Files(ds.InputPartition):
     paths: list[str]
@@ -126,7 +189,7 @@ class WarcReader(ds.DataSourceReader):
         rows, held = [], 0
         for path in partition.paths:
             with system.open_input_file(path) as file:
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, 1 << 18)
+                stream = io.BufferedReader(RecordStream(file), 1 << 13) if path.endswith(".gz") else io.BufferedReader(file, 1 << 18)
                 for row in self._records(stream):
                     rows.append(row)
                     held += 500 + len(row[-1] or b"")
@@ -145,7 +208,7 @@ class WarcReader(ds.DataSourceReader):
             length, values = int(fields.get("content-length", 0)), {
                 name: fields.get(header.lower()) for name, header in HEADER_COLUMNS.items()}
             if not all(_passes(kind, values[name], wanted) for name, kind, wanted in self.filters):
-                stream.seek(length, io.SEEK_CUR)
+                stream.seek(length + CLOSING, io.SEEK_CUR)
                 continue
             head, size = 0, length
             if fields.get("content-type", "").startswith("application/http"):
@@ -162,7 +225,7 @@ class WarcReader(ds.DataSourceReader):
             if self.with_payload and values["record_type"] != "revisit":
                 payload = stream.read(length - head)
             else:
-                stream.seek(length - head, io.SEEK_CUR)
+                stream.seek(length - head + CLOSING, io.SEEK_CUR)
             yield (*values.values(), size, payload)
 
 
@@ -192,7 +255,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
                     names.append(f"part-{uuid.uuid4().hex}.warc" + ".gz" * self.compressed)
                     out = system.open_output_stream(f"{folder}/{names[-1]}", compression=None, buffer_size=1 << 20)
                 record = record_bytes(row)
-                out.write(gzip.compress(record, 6) if self.compressed else record)
+                out.write(packed_record(record) if self.compressed else record)
         if out is not None:
             out.close()
         return Written(names)
@@ -205,6 +268,15 @@ class WarcWriter(ds.DataSourceArrowWriter):
             out.write("\n".join(names).encode())
 
 
+def packed_record(record: bytes) -> bytes:
+    """A gzip member that states its own and the record's length."""
+    deflate = zlib.compressobj(6, zlib.DEFLATED, -zlib.MAX_WBITS)
+    body = deflate.compress(record) + deflate.flush()
+    lengths = struct.pack("<II", len(body) + 32, len(record))
+    return (b"\x1f\x8b\x08\x04" + bytes(5) + b"\xff" + struct.pack("<H", 12) + SKIP_FIELD + lengths + body
+            + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF))
+
+
 def record_bytes(row: dict) -> bytes:
     """One WARC record with its closing empty lines."""
     payload, block = row["payload"] or b"", b""
@@ -251,8 +323,10 @@ def base32_sha1(content: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, id_prefix: str = "urn:page:") -> None:
-    """Write pages (``page_id, url, html``) as response records to the new folder ``path``.
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, id_prefix: str = "urn:page:",
+                  compression: str = "gzip") -> None:
+    """Write pages (``page_id, url, html``) as response records to the new folder ``path``,
+    compressed one by one or, with ``compression="none"``, as they are.
 
     Of pages with equal contents of at least ``least_bytes``, the one with the smallest
     id is stored; the others become revisit records that refer to it. Smaller pages are
@@ -277,7 +351,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, id_prefix:
         F.col("url").alias("target_uri"), F.lit(f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}").alias("date"),
         F.when(again, name("first")).alias("refers_to"), F.concat(F.lit("sha1:"), "digest").alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_length"), F.when(~again, F.col("payload")).alias("payload"),
-    ).write.format("warc").mode("append").save(path)
+    ).write.format("warc").option("compression", compression).mode("append").save(path)
 
 
 def read_archive(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:

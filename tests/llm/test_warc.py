@@ -6,11 +6,14 @@ import base64
 import gzip
 import hashlib
 import io
+import random
+import zlib
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from quire.llm.warc import WarcReader, read_archive, write_archive
+from quire.llm.warc import RecordStream, WarcReader, packed_record, read_archive, write_archive
 
 SCHEMA = "page_id long, url string, html string, record_type string, first int"
 PAGES = [(3, "http://a/3", "<p>same</p>"), (1, "http://a/1", "<p>same</p>"), (2, None, "<p>same</p>"), (4, "http://b/4", None),
@@ -26,8 +29,9 @@ def _digest(text):
     return "sha1:" + base64.b32encode(hashlib.sha1((text or "").encode()).digest()).decode()
 
 
-def test_records_come_back_whole(spark, tmp_path):
-    _write(spark, str(tmp_path / "all"))
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_records_come_back_whole(spark, tmp_path, compression):
+    _write(spark, str(tmp_path / "all"), compression=compression)
     got = read_archive(spark, str(tmp_path / "all")).collect()
     first = {"<p>same</p>": 1, "": 4, None: 4}
     want = []
@@ -62,7 +66,7 @@ def test_filters_reach_the_reader(spark, tmp_path, capfd):
 
 def test_unfinished_files_do_not_count_and_payloads_are_skipped(spark, tmp_path):
     folder = tmp_path / "all"
-    _write(spark, str(folder))
+    _write(spark, str(folder), compression="none")
     (folder / "part-lost.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 9\r\n\r\ncut")
     assert read_archive(spark, str(folder)).count() == len(PAGES)
 
@@ -83,3 +87,39 @@ def test_foreign_archives(spark, tmp_path):
     Path(tmp_path / "x.warc.gz").write_bytes(gzip.compress(info) + gzip.compress(page))
     got = [(r["record_type"], r["target_uri"], bytes(r["payload"])) for r in read_archive(spark, str(tmp_path)).collect()]
     assert got == [("warcinfo", None, b"a: b"), ("response", "http://c/ 1", b"hello")]
+
+
+def test_compressed_payloads_are_passed_over(tmp_path):
+    """Damage behind the headers goes unnoticed until a payload is read."""
+    noise = random.Random(5).randbytes(300_000)
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 300000\r\n\r\n" + noise + b"\r\n\r\n"
+    packed = packed_record(record)
+    assert gzip.decompress(packed * 3) == record * 3
+    damaged = packed[:150_000] + bytes(1000) + packed[151_000:]
+    (tmp_path / "x.warc.gz").write_bytes(damaged * 3 + packed)
+
+    def read(payload):
+        reader = WarcReader({"path": str(tmp_path), "payload": payload})
+        return [n for part in reader.partitions() for batch in reader.read(part) for n in batch["payload_length"].to_pylist()]
+
+    assert read("skip") == [300_000] * 4
+    with pytest.raises(zlib.error):
+        read("read")
+
+
+def test_moving_in_compressed_files():
+    """Members with and without lengths, read in pieces between jumps."""
+    rnd = random.Random(7)
+    parts = [rnd.randbytes(rnd.choice([0, 1, 50, 70_000])) * rnd.choice([1, 3]) for _ in range(40)]
+    plain = b"".join(parts)
+    packed = b"".join(packed_record(p) if rnd.random() < 0.6 else gzip.compress(p) for p in parts)
+    for _ in range(20):
+        stream, at = io.BufferedReader(RecordStream(io.BytesIO(packed)), 1 << 13), 0
+        while at < len(plain):
+            size = rnd.choice([1, 100, 9_000, 200_000])
+            assert stream.read(size) == plain[at:at + size]
+            at = min(at + size, len(plain)) + rnd.choice([0, 10, 5_000, 150_000])
+            if at < len(plain):
+                stream.seek(at - stream.tell(), io.SEEK_CUR)
+    with pytest.raises(EOFError):
+        RecordStream(io.BytesIO(packed_record(b"abc" * 99)[:-9])).readall()
