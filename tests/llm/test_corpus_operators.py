@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quire.llm.exact_dedup import deduplicate, drop_copies
 from quire.llm.language_id import identify_languages
-from quire.llm.licenses import full_texts, scan_licenses
+from quire.llm.licenses import (CUE, HEADERS, TEMPLATES, full_texts, needed_terms, scan_licenses, template_vectors,
+                                terms_of)
 from quire.llm.mixing import mix_sources, mixed_documents
 from quire.llm.ngram_join import drop_near_duplicates
 from quire.llm.quality import fit_groups, judge_documents, keep_good_documents
@@ -192,6 +193,33 @@ def test_whole_texts_and_headers_are_recognised(spark):
     assert found == {path: want for want, path, _ in files}
 
 
+def test_related_licences_are_told_apart(spark):
+    """Notices of one family; a version without a template has no licence."""
+    gnu = HEADERS["GPL-3.0 header"].replace("\n", "")
+    files = [("AGPL-3.0", gnu.replace("General", "Affero General")), ("GPL-3.0", gnu), ("GPL-3.0", "Released under GPL v3"),
+             ("LGPL-2.1", gnu.replace("General", "Lesser General").replace("version 3", "version 2.1")),
+             ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"), ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+             ("Apache-1.1", "Apache License, Version 1.1"), (None, "Licensed under the Apache License, Version 7.5"),
+             (None, "Licensed under CC BY-ND 3.0"), ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0")]
+    found = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(
+        [(f"{n}.txt", text) for n, (_, text) in enumerate(files)], "path string, text string")).collect()}
+    assert found == {f"{n}.txt": want for n, (want, _) in enumerate(files)}
+
+
+def test_no_close_notice_lacks_the_needed_terms():
+    """Random word lists, compared with every template."""
+    needed, (known, other, vectors) = needed_terms(TEMPLATES, 0.6), template_vectors(TEMPLATES)
+    rnd, close = random.Random(2), 0
+    for text in list(TEMPLATES.values()) * 200:
+        words = Counter(w for w in terms_of(text) + ["river", "by", "the"] if rnd.random() < 0.6)
+        weights = {w: n * known.get(w, other) for w, n in words.items()}
+        norm = sum(v * v for v in weights.values()) ** 0.5 or 1
+        if max(sum(weights.get(t, 0) * w for t, w in v.items()) / norm for v in vectors.values()) >= 0.6:
+            close += 1
+            assert needed & words.keys()
+    assert close > 1000 and all(re.search(CUE, text) for text in full_texts().values())
+
+
 def test_files_of_one_path_keep_their_ids(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/LICENSE", "Licensed under CC BY-NC 4.0."),
              (3, "b/LICENSE", "no notice")]
