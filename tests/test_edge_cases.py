@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
@@ -63,3 +64,30 @@ def test_published_versions_replace_each_other(spark, tmp_path):
         before = table.current_version()
         table.publish(spark.range(n))
         assert table.current_version() != before and table.read().count() == n
+
+
+@pytest.mark.parametrize("step,lookback", [(60, 300), (60, 90), (60, 20), (20, 300)])
+def test_resample_series_over_several_blocks(spark, step, lookback):
+    """Samples at uneven times, some at one time, some on the grid, and gaps."""
+    start = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    seconds = [k * k % 9973 - 200 for k in range(0, 900, 3)] + [0, 0, 60, 60, 6000, 12_000]
+    samples = [(name, s, float(i % 7)) for i, s in enumerate(seconds) for name in ("a", None)[:1 + i % 2]]
+    rows = spark.createDataFrame([(name, start + dt.timedelta(seconds=s), v) for name, s, v in samples],
+                                 "s string, ts timestamp, value double")
+    out = resample_series(rows, start, start + dt.timedelta(hours=3), step, lookback, ["s"])
+    got = {(r["s"], r["t"]): r["value"] for r in out.select("s", F.unix_seconds("t").alias("t"), "value").collect()}
+    want = {}
+    for t in range(0, 3 * 3600 + 1, step):
+        for name in ("a", None):
+            near = [(s, v) for n, s, v in samples if n == name and t - lookback < s <= t]
+            if near:
+                want[name, int(start.timestamp()) + t] = max(near)[1]
+    assert got == want and out.count() == len(want)
+
+
+def test_resample_series_does_not_copy_samples_to_all_grid_times(spark):
+    """Ten samples a minute: only the last before a grid time is written out for it."""
+    rows = spark.range(6000).selectExpr("'a' AS s", "timestamp_seconds(1672531200 + 6 * id) AS ts", "double(id) AS value")
+    out = resample_series(rows, "2023-01-01 00:00:00", "2023-01-01 10:00:00", 60, 300, ["s"])
+    assert out.count() == 601
+    assert "Aggregate" not in out._jdf.queryExecution().optimizedPlan().toString()
