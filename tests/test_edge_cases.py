@@ -11,6 +11,7 @@ from quire.functions import text as T
 from quire.operators.paragraphs import find_match
 from quire.operators.series import resample_series, select_series
 from quire.operators.workload import select_parameters
+from quire.plans import queues
 from quire.plans.documents import insert_header_batches
 from quire.tables import VersionedTable
 
@@ -91,3 +92,18 @@ def test_resample_series_does_not_copy_samples_to_all_grid_times(spark):
     out = resample_series(rows, "2023-01-01 00:00:00", "2023-01-01 10:00:00", 60, 300, ["s"])
     assert out.count() == 601
     assert "Aggregate" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_depth_and_latency_are_summed_over_series_without_grouping_samples(spark, tmp_path):
+    """Two subscribers with four samples a minute; the plan sums grid values and groups nothing else."""
+    spark.range(960).selectExpr(
+        "IF(id % 2 = 0, 'teq_remained_msgs', 'teq_message_latency_1') AS metric", "'db' AS instance", "'1' AS inst_id",
+        "'q' AS queue_name", "concat('s', id div 2 % 2) AS subscriber_name", "string(null) AS diskgroup",
+        "string(null) AS wait_class", "timestamp_seconds(1680292800 + 15 * (id div 4)) AS ts", "double(id div 4) AS value",
+    ).write.parquet(str(tmp_path / "queue_samples.parquet"))
+    out = queues.queue_depth_and_latency(spark, str(tmp_path))
+    got = {(r["metric"], r["s"]): r["total"] for r in out.select("metric", F.unix_seconds("t").alias("s"), "total").collect()}
+    # The last samples are 15 seconds before the hour and serve five more grid times.
+    want = {(m, 1680292800 + 60 * k): 2.0 * min(4 * k, 239) for k in range(65) for m in (queues.DEPTH, queues.LATENCY)}
+    assert got == want
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
