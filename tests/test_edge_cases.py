@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.operators import series
 from quire.operators.paragraphs import find_match
 from quire.operators.series import resample_series, select_series
 from quire.operators.workload import select_parameters
@@ -94,6 +95,15 @@ def test_resample_series_does_not_copy_samples_to_all_grid_times(spark):
     assert "Aggregate" not in out._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_resample_series_deals_many_samples_to_more_tasks(spark, monkeypatch):
+    """What a task puts in order is bounded, however few partitions the session has."""
+    monkeypatch.setattr(series, "TASK_SAMPLES", 200)
+    rows = spark.range(6000).selectExpr("id % 100 AS s", "timestamp_seconds(1672531200 + 60 * (id div 100)) AS ts", "double(id) AS value")
+    out = resample_series(rows, "2023-01-01 00:00:00", "2023-01-01 00:59:00", 60, 300, ["s"])
+    assert out.count() == 6000
+    assert out.groupBy(F.spark_partition_id()).count().count() > 16
+
+
 def test_depth_and_latency_are_summed_over_series_without_grouping_samples(spark, tmp_path):
     """Two subscribers with four samples a minute; the plan sums grid values and groups nothing else."""
     spark.range(960).selectExpr(
