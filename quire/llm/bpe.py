@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from quire.llm.text_arrays import slices
+from quire.llm.text_arrays import ENCODED_BYTES, slices
 from quire.llm.tokenizer_files import broadcast_file, tokenizer_path
-from quire.llm.word_memo import WordMemo
+from quire.llm.word_memo import MEMO_CHARS, WordMemo
 from quire.tables import read_table
 
 
@@ -133,10 +133,10 @@ class TrieEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: bytes) -> tuple[TrieEncoder, WordMemo]:
+def _encoder(model: bytes, memo_chars: int = MEMO_CHARS) -> tuple[TrieEncoder, WordMemo]:
     """One encoder and memo for all tasks that a Python worker runs."""
     encoder = TrieEncoder(model)
-    return encoder, WordMemo(encoder)
+    return encoder, WordMemo(encoder, memo_chars)
 
 
 _RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -151,7 +151,7 @@ def encode_texts(text: str | Column, spark: SparkSession, tokenizer: str) -> Col
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _, memo = _encoder(model.value)
         for column in columns:
-            yield pa.array([ids for part in slices(column)
+            yield pa.array([ids for part in slices(column, ENCODED_BYTES)
                             for ids in memo.ids(pc.fill_null(part, "").to_pylist())], pa.binary())
 
     return encode(text)
@@ -171,20 +171,23 @@ def decode_ids(ids: str | Column, spark: SparkSession, tokenizer: str) -> Column
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                     keep: Sequence[str] = (), with_ids: bool = False) -> DataFrame:
+                     keep: Sequence[str] = (), with_ids: bool = False,
+                     slice_bytes: int = ENCODED_BYTES, memo_chars: int = MEMO_CHARS) -> DataFrame:
     """One row per document: id, the columns to ``keep``, ``n_tokens``, and
     SHA-256 digests of the ids and of the text decoded from them. ``with_ids``
     adds the ``ids`` themselves, as :func:`encode_texts` returns them. NULL texts
-    count as empty; other columns are not read; repeated rows give repeated results."""
+    count as empty; other columns are not read; repeated rows give repeated results.
+    Less text at a time (``slice_bytes``) and a smaller memo of words (``memo_chars``)
+    take longer and leave a worker more memory."""
     spark = docs.sparkSession
     model = broadcast_file(spark, tokenizer)
 
     @F.arrow_udf(_RESULT + ", ids binary" * with_ids)
     def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, memo = _encoder(model.value)
+        encoder, memo = _encoder(model.value, memo_chars)
         for column in columns:
             counts, id_sums, text_sums, held = [], [], [], []
-            for part in slices(column):
+            for part in slices(column, slice_bytes):
                 for ids in memo.ids(pc.fill_null(part, "").to_pylist()):
                     if with_ids:
                         held.append(ids)

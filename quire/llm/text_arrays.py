@@ -13,7 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# Text encoded at a time: a larger part repeats more of its words.
+ENCODED_BYTES = 4 << 20
+# Text hashed at a time. The tables of powers are as long and stay in memory.
+HASHED_BYTES = 256 << 10
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -24,13 +28,13 @@ _powers = {_BASE: np.ones(1, dtype=np.uint64), pow(_BASE, -1, 1 << 64): np.ones(
 
 def _power_table(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next call
-    unless it is larger than the usual slice."""
+    unless one long word needs more than the usual."""
     table = _powers[base]
     if len(table) < n:
         table = np.full(n, base, dtype=np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if n <= 2 * SLICE_BYTES:
+        if n <= HASHED_BYTES + 1:
             _powers[base] = table
     return table[:n]
 
@@ -66,7 +70,7 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     first = 0
     while first < len(starts):
         base = int(starts[first])
-        last = max(first + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+        last = max(first + 1, int(np.searchsorted(ends, base + HASHED_BYTES, side="right")))
         span = data[base:int(ends[last - 1])]
         sums = np.zeros(len(span) + 1, dtype=np.uint64)
         np.cumsum((span.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(span)), out=sums[1:])

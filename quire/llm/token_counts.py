@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.text_arrays import slices
+from quire.llm.text_arrays import ENCODED_BYTES, slices
 from quire.llm.tokenizer_files import broadcast_file, tokenizer_path
 from quire.tables import read_table
 
@@ -114,7 +114,7 @@ def token_count(text: str | Column, spark: SparkSession, model_path: str,
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = ChunkedCounter(model.value, chunk, overlap)
         for column in columns:
-            yield pa.array([n for part in slices(column)
+            yield pa.array([n for part in slices(column, ENCODED_BYTES)
                             for n in counter.counts(pc.fill_null(part, "").to_pylist())], pa.int64())
 
     return count(text)

@@ -35,8 +35,9 @@ class WordMemo:
     """Ids of texts, by an encoder that is only asked for new pieces.
 
     ``encode`` takes a list of distinct strings and returns the ids of each as
-    little-endian unsigned 32-bit integers. The memo starts afresh when its
-    pieces hold ``limit`` characters, which bounds its memory and changes no result.
+    little-endian unsigned 32-bit integers. When the memo's pieces would hold over
+    ``limit`` characters, it forgets those that the texts at hand do not have. That
+    bounds its memory, which a worker keeps between tasks, and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = MEMO_CHARS):
@@ -50,7 +51,8 @@ class WordMemo:
         rest = set().union(*(c[1:] for c in cut))
         new = [w for w in rest if w not in self.known]
         if self.chars + sum(map(len, new)) > self.limit:
-            self.known, self.chars, new = {}, 0, list(rest)
+            self.known = {w: self.known[w] for w in rest if w in self.known}
+            self.chars = sum(map(len, self.known))
         self.chars += sum(map(len, new))
         self.known.update(zip(new, self.encode([" " + w for w in new])))
         look_up = self.known.__getitem__

@@ -14,13 +14,14 @@ from odd_texts import documents, empty
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quire.llm import text_arrays
 from quire.llm.bpe import TrieEncoder, decode_ids, encode_documents, encode_texts
 from quire.llm.simple8b import pack, unpack
 from quire.llm.stored import stored
 from quire.llm.token_counts import ChunkedCounter, count_tokens
 from quire.llm.token_files import read_token_files, write_token_files
 from quire.llm.tokenizer_files import tokenizer_path
-from quire.llm.word_memo import LibraryEncoder
+from quire.llm.word_memo import LibraryEncoder, WordMemo
 
 BYTE_BPE, PIECES = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
 
@@ -127,3 +128,25 @@ def test_training_sequence_has_ids_in_order(spark):
     got = found.select("position", "doc_id", decode_ids("ids", spark, BYTE_BPE).alias("text")).collect()
     assert [tuple(r) for r in got] == [(k, *row) for k, row in enumerate(want, 1)]
     assert {(r["doc_id"], r["text"]) for r in got} <= {row[:2] for row in rows}
+
+
+def test_a_full_memo_keeps_the_words_in_use():
+    asked = []
+
+    def encode(strings):
+        asked.extend(strings)
+        return [s.encode() for s in strings]
+
+    memo = WordMemo(encode, limit=12)
+    for text in ("x often rare1", "x often rare2", "x often rare3"):
+        assert memo.ids([text]) == [text.encode()]
+        assert sum(map(len, memo.known)) == memo.chars <= 12
+    assert asked.count(" often") == 1
+
+
+def test_hashing_keeps_small_tables_and_does_not_depend_on_place():
+    words = [b"one", b"two", b"x" * 1_000_000, b"three"] * 3
+    text = b" ".join(words)
+    found = text_arrays.words_of(pa.array([text.decode()]))
+    assert found.hash.tolist() == [text_arrays.words_of(pa.array([w.decode()])).hash[0] for w in words]
+    assert sum(table.nbytes for table in text_arrays._powers.values()) < 8_000_000
