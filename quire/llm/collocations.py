@@ -7,7 +7,8 @@ A language's phrases are counted in two passes over the texts:
    counters than the range's mass divided by the threshold, plus one. A phrase that
    reaches the threshold then keeps a counter, whatever the order of merging. The
    surviving counters become a bit map of fixed size.
-2. Phrases in the bit map are counted exactly by their text.
+2. Phrases in the bit map are counted exactly by their text. Each task sums the
+   counts of its slices, and tasks are few, so a phrase is sent few times.
 
 Single words are counted the same way, as a phrase's score compares it with its parts.
 """
@@ -35,6 +36,10 @@ RANGE_BYTES = 32 << 20
 # mean that more phrases are counted in vain.
 MAP_BITS = 27
 SLICE_BYTES = 3 << 20
+# Text that a task counts phrases in, unless that leaves cores idle.
+TASK_BYTES = 256 << 20
+# Counts that a task holds before it sums those of equal phrases.
+HELD_COUNTS = 1_000_000
 
 _BREAK = np.zeros(256, dtype=bool)  # ends a piece of text; no phrase goes across
 _BREAK[list(b".,;:!?\n\v\f\r")] = True
@@ -96,9 +101,8 @@ class Summary:
         return self.keys[self.counts + self.error >= threshold]
 
 
-def range_bits(texts: DataFrame) -> int:
-    """Ranges of hashes for a table of texts, as a power of 2."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def range_bits(size: int) -> int:
+    """Ranges of hashes for so many bytes of text, as a power of 2."""
     return min(16, max(3, (size // RANGE_BYTES).bit_length()))
 
 
@@ -126,10 +130,10 @@ def _summarise(texts: DataFrame, longest: int, ranges: int) -> DataFrame:
     return texts.mapInArrow(summarise, "range int, mass long, keys binary, counts binary")
 
 
-def frequent_map(texts: DataFrame, threshold: int, longest: int = LONGEST) -> np.ndarray:
+def frequent_map(texts: DataFrame, size: int, threshold: int, longest: int = LONGEST) -> np.ndarray:
     """A bit map over hashes that holds every phrase with ``threshold`` or more
-    occurrences; it has ``2 ** MAP_BITS`` bits whatever the size of the input."""
-    ranges = range_bits(texts)
+    occurrences; it has ``2 ** MAP_BITS`` bits whatever the ``size`` of the input in bytes."""
+    ranges = range_bits(size)
     bits = MAP_BITS - ranges
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,11 +169,34 @@ def frequent_map(texts: DataFrame, threshold: int, longest: int = LONGEST) -> np
     return found.reshape(-1)
 
 
+def summed(batches: Iterator[pa.RecordBatch], limit: int = HELD_COUNTS) -> Iterator[pa.RecordBatch]:
+    """Batches of ``lang, phrase, size, f`` with the counts of equal phrases added up.
+    About ``limit`` rows are held; where more phrases differ, some are sent again."""
+    def total() -> pa.Table:
+        table = pa.Table.from_batches(held).group_by(["lang", "phrase", "size"], use_threads=False).aggregate([("f", "sum")])
+        return table.rename_columns({"f_sum": "f"}).select(["lang", "phrase", "size", "f"])
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= limit:
+            held = total().to_batches()
+            rows = sum(map(len, held))
+            if rows > limit // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from total().to_batches()
+
+
 def phrase_counts(texts: DataFrame, threshold: int, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, size, f`` of every phrase with ``threshold`` or more
     occurrences, and ``lang, n``, the number of all words."""
     spark = texts.sparkSession
-    kept = spark.sparkContext.broadcast(frequent_map(texts, threshold, longest).tobytes())
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    kept = spark.sparkContext.broadcast(frequent_map(texts, total, threshold, longest).tobytes())
+    tasks = max(2 * spark.sparkContext.defaultParallelism, total // TASK_BYTES)
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("f", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +223,8 @@ def phrase_counts(texts: DataFrame, threshold: int, longest: int = LONGEST) -> t
                     languages.dictionary.take(pa.array(kinds[words.row[one]])), pa.array(texts_found, pa.binary()).cast(pa.string()),
                     pa.array(np.full(len(one), size, dtype=np.int32)), pa.array(counts.astype(np.int64))], schema=schema)
 
-    counted = stored(texts.mapInArrow(count, "lang string, phrase string, size int, f long")
+    counted = stored(texts.coalesce(tasks)
+                     .mapInArrow(lambda batches: summed(count(batches)), "lang string, phrase string, size int, f long")
                      .groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
                      .where(F.col("phrase").isNull() | (F.col("f") >= threshold)))
     return (counted.where("phrase IS NOT NULL"),

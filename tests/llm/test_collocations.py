@@ -7,9 +7,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from odd_texts import documents, empty
 
-from quire.llm.collocations import Summary, collocations
+from quire.llm.collocations import Summary, collocations, summed
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -68,3 +69,16 @@ def test_merged_summaries_keep_every_frequent_key():
         keys, counts = np.unique(values, return_counts=True)
         assert set(keys[counts >= threshold]) <= set(summary.reaching(threshold).tolist())
         assert len(summary.keys) <= summary.capacity and summary.error < threshold
+
+
+def test_a_task_sends_each_phrase_once_while_it_can_hold_them():
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("f", pa.int64())])
+    rows = [("en", "a b", 2, 3), ("de", "a b", 2, 1), ("en", None, 0, 9), ("en", "c", 1, 2)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=schema) for _ in range(50)]
+    for limit, most in ((1000, 4), (20, 4), (4, 200)):
+        out = [row for batch in summed(iter(batches), limit) for row in zip(*batch.to_pydict().values())]
+        totals = Counter()
+        for *key, f in out:
+            totals[tuple(key)] += f
+        assert totals == {tuple(key): 50 * f for *key, f in rows} and len(out) <= most
+    assert list(summed(iter([]))) == []
