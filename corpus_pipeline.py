@@ -46,10 +46,10 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the training sequence, one row for each time that a document is
-    trained on; ``position`` gives the order. Workers keep the encoder's memory for a
-    while, also when they run other stages, so it gets less than it could use."""
+    trained on; ``position`` gives the order. Spark's workers also run other stages, so
+    the encoder gets less memory than it could use and frees it after each task."""
     return encode_documents(docs, tokenizer_path("byte_bpe_50k.json"), keep=["position"], with_ids=True,
-                            slice_bytes=1 << 20, memo_chars=8_000_000)
+                            slice_bytes=1 << 20, memo_chars=8_000_000, forget=True)
 
 
 STAGES = [

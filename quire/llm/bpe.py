@@ -116,6 +116,10 @@ class TrieEncoder:
             out[word], before = np.array(ids[::-1], dtype="<u4").tobytes(), word
         return out
 
+    def forget(self) -> None:
+        """Drop what was learned from the texts."""
+        self.follows = {}
+
     def __call__(self, strings: list[str]) -> list[bytes]:
         """Ids of each string; special strings inside it become their own id."""
         cut = []
@@ -172,33 +176,40 @@ def decode_ids(ids: str | Column, spark: SparkSession, tokenizer: str) -> Column
 
 def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                      keep: Sequence[str] = (), with_ids: bool = False,
-                     slice_bytes: int = ENCODED_BYTES, memo_chars: int = MEMO_CHARS) -> DataFrame:
+                     slice_bytes: int = ENCODED_BYTES, memo_chars: int = MEMO_CHARS,
+                     forget: bool = False) -> DataFrame:
     """One row per document: id, the columns to ``keep``, ``n_tokens``, and
     SHA-256 digests of the ids and of the text decoded from them. ``with_ids``
     adds the ``ids`` themselves, as :func:`encode_texts` returns them. NULL texts
     count as empty; other columns are not read; repeated rows give repeated results.
     Less text at a time (``slice_bytes``) and a smaller memo of words (``memo_chars``)
-    take longer and leave a worker more memory."""
+    take longer and leave a worker more memory. To ``forget`` the memo after each task
+    leaves that memory to the worker's later tasks, also those of other jobs."""
     spark = docs.sparkSession
     model = broadcast_file(spark, tokenizer)
 
     @F.arrow_udf(_RESULT + ", ids binary" * with_ids)
     def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, memo = _encoder(model.value, memo_chars)
-        for column in columns:
-            counts, id_sums, text_sums, held = [], [], [], []
-            for part in slices(column, slice_bytes):
-                for ids in memo.ids(pc.fill_null(part, "").to_pylist()):
-                    if with_ids:
-                        held.append(ids)
-                    counts.append(len(ids) // 4)
-                    id_sums.append(hashlib.sha256(ids).hexdigest())
-                    text_sums.append(hashlib.sha256(encoder.decode(ids).encode("utf-8")).hexdigest())
-            columns_out = {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(id_sums, pa.string()),
-                           "decoded_sha256": pa.array(text_sums, pa.string())}
-            if with_ids:
-                columns_out["ids"] = pa.array(held, pa.binary())
-            yield pa.StructArray.from_arrays(list(columns_out.values()), names=list(columns_out))
+        try:
+            for column in columns:
+                counts, id_sums, text_sums, held = [], [], [], []
+                for part in slices(column, slice_bytes):
+                    for ids in memo.ids(pc.fill_null(part, "").to_pylist()):
+                        if with_ids:
+                            held.append(ids)
+                        counts.append(len(ids) // 4)
+                        id_sums.append(hashlib.sha256(ids).hexdigest())
+                        text_sums.append(hashlib.sha256(encoder.decode(ids).encode("utf-8")).hexdigest())
+                columns_out = {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(id_sums, pa.string()),
+                               "decoded_sha256": pa.array(text_sums, pa.string())}
+                if with_ids:
+                    columns_out["ids"] = pa.array(held, pa.binary())
+                yield pa.StructArray.from_arrays(list(columns_out.values()), names=list(columns_out))
+        finally:
+            if forget:
+                memo.forget()
+                encoder.forget()
 
     return docs.select(id_col, *keep, round_trip(text_col).alias("r")).select(id_col, *keep, "r.*")
 

@@ -45,6 +45,9 @@ class WordMemo:
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
+    def forget(self) -> None:
+        self.known, self.chars = {}, 0
+
     def ids(self, texts: list[str]) -> list[bytes]:
         cut = [pieces_of(t) for t in texts]
         heads = self.encode([c[0] for c in cut])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
+import pyarrow as pa
 from odd_texts import documents, empty
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quire.llm.word_memo import WordMemo
 
 
 def test_documents_pass_all_stages(spark, tmp_path):
@@ -30,3 +33,19 @@ def test_documents_pass_all_stages(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     empty(spark).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_workers_keep_no_words_after_encoding(spark):
+    """Spark reuses its Python workers, so what a task leaves there takes memory from all later ones."""
+    rows = [(i, f"only{i} text{i} has{i} these{i}", i) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, position long").repartition(8)
+    assert len(corpus_pipeline.bpe_encoding(spark, docs, "").collect()) == len(rows)
+
+    def kept(batches):
+        list(batches)
+        memos = [x for x in gc.get_objects() if type(x) is WordMemo]
+        yield pa.RecordBatch.from_pydict({"memos": [len(memos)], "words": [sum(len(m.known) + len(m.encode.follows) for m in memos)]})
+
+    found = spark.range(0, 64, 1, 16).mapInArrow(kept, "memos long, words long").collect()
+    assert sum(r["memos"] for r in found) > 0
+    assert sum(r["words"] for r in found) == 0
