@@ -68,7 +68,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The documents whose text occurs once, and of each group of equal texts
     one row with the largest id. All columns stay."""
     content = fold_case(F.col(text_col))
-    groups = stored(copy_groups(docs, id_col, text_col))
+    groups = stored(copy_groups(docs, id_col, text_col), free_shuffles=True)
     marked = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), sha256_hex(content).alias("digest"),
                          F.xxhash64(content).alias("check")).join(groups, ["digest", "check"], "left")
     alone = F.col("group_size").isNull()

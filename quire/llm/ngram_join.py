@@ -15,6 +15,9 @@ The join is exact. Documents with equal shingle sets are one node. Then:
    In each key's group all are first compared with one member, then with
    ever more. Pairs that are in one component already are left out, so a large
    group of near copies costs about one comparison for each member.
+
+Texts are read from the given table in each step and never copied. A document is found
+again by a hash of its id and text, as row numbers may change from one read to the next.
 """
 
 from __future__ import annotations
@@ -27,9 +30,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.llm.components import connected_components
-from quire.llm.stored import every, numbered, stored, stored_alone
+from quire.llm.stored import every, stored, stored_alone, unused
 from quire.llm.text_arrays import mix, shingle_sets, slices, words_of
 from quire.tables import read_table
 
@@ -44,15 +48,13 @@ FIRST_PIVOTS = 256
 SKETCH = [f"bits{k}" for k in range(8)]
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, np.ndarray, int]]:
-    """(row, sorted shingles, set hash) of every text of (row, text) batches."""
+def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, int]]:
+    """(sorted shingles, set hash) of every text in the first column of the batches."""
     for batch in batches:
-        rows, at = batch.column(0).to_pylist(), 0
-        for texts in slices(batch.column(1)):
+        for texts in slices(batch.column(0)):
             for shingles in shingle_sets(words_of(texts, fold_case=True), size):
                 place = np.arange(1, len(shingles) + 1, dtype=np.uint64)
-                yield rows[at], shingles, int(mix(np.array([np.sum(mix(shingles ^ mix(place)))], dtype=np.uint64))[0])
-                at += 1
+                yield shingles, int(mix(np.array([np.sum(mix(shingles ^ mix(place)))], dtype=np.uint64))[0])
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -120,6 +122,11 @@ def prefix_keys(others: np.ndarray, rare: np.ndarray, alone: int, n: int, percen
     return np.unique(np.concatenate(keys)).view(np.int64).tolist()
 
 
+def document_key(id_col: str, text_col: str) -> Column:
+    """A hash of a document's id and whole text."""
+    return F.xxhash64(F.col(id_col).isNull(), id_col, text_col)
+
+
 class NgramJoin:
     """Finds links between documents whose shingle sets have a Jaccard
     similarity of at least ``percent`` / 100."""
@@ -130,14 +137,19 @@ class NgramJoin:
         self.counted = int(min(1.0, 2.5 * (100 - percent) / 100) * (1 << 64)) - (1 << 63) - (percent <= 60)
 
     def _described(self, docs: DataFrame) -> DataFrame:
-        """``row, doc_id, n, node``: number of shingles and hash of the set."""
+        """``document, doc_id, row, n, node``: number of shingles and hash of the set.
+        ``row`` gives the order of the rows in this read of the table."""
         size = self.size
-        schema = pa.schema([("row", pa.int64()), ("n", pa.int64()), ("node", pa.int64())])
+        placed = docs.select("text", "document", "doc_id", F.monotonically_increasing_id().alias("row"))
 
         def describe(batches):
-            return _batches(((row, len(s), _signed_int(node)) for row, s, node in _sets(batches, size)), schema)
+            for batch in batches:
+                found = [(len(s), _signed_int(node)) for s, node in _sets([batch], size)]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[1:], *(pa.array([f[i] for f in found], pa.int64()) for i in range(2))],
+                    names=["document", "doc_id", "row", "n", "node"])
 
-        return docs.select("row", "text").mapInArrow(describe, "row long, n long, node long")
+        return placed.mapInArrow(describe, T.StructType(placed.schema.fields[1:]).add("n", "long").add("node", "long"))
 
     def _may_have_partner(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """Nodes without too many shingles that occur in no other set."""
@@ -145,7 +157,7 @@ class NgramJoin:
 
         def emit(batches):
             held, rows = [], 0
-            for _, shingles, node in _sets(batches, size):
+            for shingles, node in _sets(batches, size):
                 values = _signed(mix(shingles))
                 held.append((values[values < counted], _signed_int(node)))
                 rows += len(held[-1][0])
@@ -159,7 +171,7 @@ class NgramJoin:
             owners = np.repeat(np.array([n for _, n in held], dtype=np.int64), [len(v) for v, _ in held])
             return pa.RecordBatch.from_arrays([pa.array(values), pa.array(owners)], names=["shingle", "node"])
 
-        alone = (docs.select("row", "text").mapInArrow(emit, "shingle long, node long")
+        alone = (docs.select("text").mapInArrow(emit, "shingle long, node long")
                  .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
                  .where("node = last").groupBy("node").agg(F.count("*").alias("alone")))
         return nodes.join(alone, "node", "left").where(
@@ -174,9 +186,11 @@ class NgramJoin:
 
         def read(batches):
             return _batches(((_signed_int(node), len(s), *sketch(s), np.sort(_signed(mix(s))))
-                             for _, s, node in _sets(batches, size)), schema, 200)
+                             for s, node in _sets(batches, size)), schema, 200)
 
-        chosen = docs.select("row", "text").join(nodes.select("row"), "row", "left_semi")
+        # Rows that repeat an id and its text are one document.
+        chosen = (docs.select("document", "text").join(nodes.select("document"), "document", "left_semi")
+                  .dropDuplicates(["document"]).select("text"))
         columns = ", ".join(f"{bits} long" for bits in SKETCH)
         return chosen.mapInArrow(read, f"node long, n long, {columns}, shingles array<long>")
 
@@ -215,7 +229,7 @@ class NgramJoin:
 
     def components(self, sets: DataFrame) -> DataFrame:
         """``node, component`` of all nodes that have a link."""
-        members = stored(self._index(sets))
+        members = stored(self._index(sets), free_shuffles=True)
         members = stored(members.join(members.groupBy("key").agg(F.count("*").alias("n"), F.min("rank").alias("first"))
                                       .where("n > 1"), "key").withColumn("component", F.col("node")))
         # The first is the member most like the others: it has the fewest shingles of its own.
@@ -232,7 +246,7 @@ class NgramJoin:
             pairs = members.join(chosen, "key").where(F.col("component") != F.col("cp")).where(may_link).select(
                 F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b"))
             found = self._links(pairs, sets)
-            links = stored(found if links is None else links.unionByName(found))
+            links = stored(found if links is None else links.unionByName(found), free_shuffles=True)
             named = connected_components(links)
             # Pivots have met their whole groups; groups of one component are done.
             rest = members.where(~pivot).drop("component").join(named, "node", "left").withColumn(
@@ -245,24 +259,26 @@ class NgramJoin:
             place = F.xxhash64("node") / 2.0 ** 64 + 0.5
             pivot, pivots = place * F.col("n") < pivots, 16 * pivots
 
-    def run(self, docs: DataFrame, row: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``row, doc_id, n_shingles, component, component_id`` for every document
-        of a table whose rows are numbered in the column ``row``. ``component``
-        tells components apart also where ids are NULL or repeated."""
-        placed = docs.select(F.col(row).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-        ids = placed.select("row", "doc_id")
-        described = stored(self._described(placed).join(ids, "row"))
+    def run(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """``document, doc_id, row, n_shingles, component, component_id`` for every
+        row. ``document`` is its ``document_key``, and ``component`` tells components
+        apart also where ids are NULL or repeated."""
+        placed = docs.select(document_key(id_col, text_col).alias("document"), F.col(id_col).alias("doc_id"),
+                             F.col(text_col).alias("text"))
+        described = stored(self._described(placed))
         nodes = stored(described.where("n > 0").groupBy("node").agg(
-            F.min("row").alias("row"), F.min("doc_id").alias("first"), F.max("n").alias("n")))
-        named = self.components(stored(self._whole_sets(placed, self._may_have_partner(placed, nodes))))
+            F.min("document").alias("document"), F.min("doc_id").alias("first"), F.max("n").alias("n")))
+        # Stored between the two largest shuffles, of shingles and of texts.
+        partners = stored(self._may_have_partner(placed, nodes), free_shuffles=True)
+        named = self.components(stored(self._whole_sets(placed, partners), free_shuffles=True))
         first = named.join(nodes, "node").groupBy("component").agg(F.min("first").alias("component_id"))
         joined = stored(nodes.join(named.join(first, "component"), "node", "left").select(
             "node", F.coalesce("component", "node").alias("component"),
             F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("component_id")).alias("component_id")))
-        filled = described.where("n > 0").join(joined, "node").select(
-            "row", "doc_id", "n", "component", "component_id")
-        empty = described.where("n = 0").select("row", "doc_id", "n", F.lit(None).cast("long").alias("component"),
-                                                F.col("doc_id").alias("component_id"))
+        columns = ["document", "doc_id", "row", "n", "component", "component_id"]
+        filled = described.where("n > 0").join(joined, "node").select(*columns)
+        empty = described.where("n = 0").withColumns(
+            {"component": F.lit(None).cast("long"), "component_id": F.col("doc_id")}).select(*columns)
         return filled.unionByName(empty).withColumnRenamed("n", "n_shingles")
 
 
@@ -275,23 +291,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     its whole word sequence as its one shingle. NULL texts and texts without
     words have none and link with nothing. Other columns are not read.
     """
-    def find() -> DataFrame:
-        placed, row = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
-        return NgramJoin(size, percent).run(placed, row).drop("row", "component")
-
-    return stored_alone(find)
+    return stored_alone(lambda: NgramJoin(size, percent).run(docs, id_col, text_col).select(
+        "doc_id", "n_shingles", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """One document of each component, the first with its smallest id, and all
     that link with nothing. All columns stay."""
-    placed, row = numbered(docs)
-    found = stored_alone(lambda: NgramJoin(size, percent).run(placed, row, id_col, text_col))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    stays = found.where("n_shingles > 0").groupBy("component").agg(first.alias("first")).select("first.row")
-    dropped = found.where("n_shingles > 0").join(stays, "row", "left_anti").select(F.col("row").alias(row))
-    return placed.join(dropped, row, "left_anti").select(*every(docs))
+    found = stored_alone(lambda: NgramJoin(size, percent).run(docs, id_col, text_col)).where("n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "document"))
+    stays = found.groupBy("component").agg(first.alias("first")).select("first.document")
+    dropped = found.join(stays, "document", "left_anti").select("document")
+    # Rows that repeat the id and text that stay: one of them is taken.
+    repeated = stored(found.join(stays, "document", "left_semi").groupBy("document").count().where("count > 1"))
+    key = unused(docs, "document")
+    placed = docs.withColumn(key, document_key(id_col, text_col))
+    gone, several = (x.select(F.col("document").alias(key)) for x in (dropped, repeated))
+    if repeated.isEmpty():
+        return placed.join(gone, key, "left_anti").select(*every(docs))
+    alone = placed.join(gone.unionByName(several), key, "left_anti")
+    return alone.unionByName(placed.join(several, key, "left_semi").dropDuplicates([key])).select(*every(docs))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,17 +14,23 @@ from quire.tables import remove_folder
 _passing: list[list[str]] = []
 
 
-def stored(df: DataFrame, name: str = "step") -> DataFrame:
+def stored(df: DataFrame, name: str = "step", free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` under ``spark.checkpoint.dir`` and read it back.
 
     Like a checkpoint this cuts lineage and survives lost executors. Unlike
     one it gives Spark the table's true size, by which it chooses joins, and
     only the columns that a later step uses are read.
+
+    Spark deletes a finished query's shuffle files when its driver collects garbage,
+    which may be much later. ``free_shuffles`` asks for that at once, so that the
+    files of large steps don't add up.
     """
     path = fresh_dir(df.sparkSession, name)
     if _passing:
         _passing[-1].append(path)
     df.write.parquet(path)
+    if free_shuffles:
+        df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from quire.llm import ngram_join
 from quire.llm.ngram_join import drop_near_duplicates, near_duplicates, prefix_keys
+from quire.session import checkpoint_root
 
 
 def _shingles(text, size):
@@ -102,3 +104,18 @@ def test_different_texts_stay_whatever_their_ids(spark):
     rows = [*zip([None, None, None, 7, 7, 8], texts), (None, texts[5]), (None, texts[0])]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:6], key=str)
+
+
+def test_texts_are_not_copied(spark):
+    """What stays on disk after the search is far smaller than the texts."""
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def held():
+        return sum(p.stat().st_size for p in root.rglob("*.parquet") if p.is_file())
+
+    rnd = random.Random(4)
+    rows = [(i, " ".join(f"{rnd.getrandbits(64):x}" for _ in range(300))) for i in range(400)]
+    rows += [(i + 400, text + " more") for i, text in rows[:10]]
+    docs, before = spark.createDataFrame(rows, "doc_id long, text string"), held()
+    assert drop_near_duplicates(docs).count() == 400
+    assert held() - before < sum(len(text) for _, text in rows) / 20
